@@ -1,0 +1,143 @@
+"""DuckDB SQL stating what the table jobs return, used to test them.
+
+Each constant is a complete query over views named after the tables
+(``order_lines``, ``price_quotes``).  ``DAY_OF`` renders the date-text rule
+for a column: trim spaces, match year, month and day with an optional time
+part, and keep only real calendar dates.
+"""
+
+from __future__ import annotations
+
+DATE_TEXT_RE = r"(?s)^(\d{4})[-/](\d{1,2})[-/](\d{1,2})([ T].*)?$"
+
+
+def day_of(column: str) -> str:
+    """SQL for the day a date-text column names, null when it names none."""
+    t = f"trim({column}, ' ')"
+    parts = " || '-' || ".join(f"regexp_extract({t}, '{DATE_TEXT_RE}', {i})" for i in (1, 2, 3))
+    return f"(CASE WHEN regexp_matches({t}, '{DATE_TEXT_RE}') THEN try_cast({parts} AS DATE) END)"
+
+
+ORDERS = f"(SELECT *, {day_of('date_order_str')} AS date_order FROM order_lines)"
+QUOTES = (f"(SELECT prod_id, competitor, pay_type, "
+          f"CASE WHEN isnan(competitor_price) THEN NULL ELSE competitor_price END AS competitor_price, "
+          f"{day_of('date_extraction_str')} AS date_order FROM price_quotes)")
+
+DAILY = f"""(SELECT prod_id, date_order, sum(qty_order) AS qty_order, sum(revenue) AS revenue,
+  CASE WHEN sum(qty_order) <> 0 THEN sum(revenue) / sum(qty_order) END AS price
+  FROM {ORDERS} WHERE date_order IS NOT NULL GROUP BY prod_id, date_order)"""
+
+MIN_PRICE = f"""(SELECT prod_id, date_order, competitor, min(competitor_price) AS competitor_price
+  FROM {QUOTES} WHERE pay_type = 2 AND date_order IS NOT NULL
+  GROUP BY prod_id, date_order, competitor)"""
+
+WIDE = f"""(SELECT prod_id, date_order,
+  {", ".join(f"min(CASE WHEN competitor = 'C{k}' THEN competitor_price END) AS C{k}" for k in range(1, 7))}
+  FROM {QUOTES} WHERE pay_type = 2 AND date_order IS NOT NULL GROUP BY prod_id, date_order)"""
+
+CALENDAR = "lower(dayname(d.date_order)) AS day_week, CAST(month(d.date_order) AS INTEGER) AS month"
+
+DAILY_SALES = f"""SELECT d.prod_id, d.date_order, d.qty_order, d.revenue, d.price, {CALENDAR}
+FROM {DAILY} d"""
+
+MASTER_TABLE = f"""SELECT d.prod_id, d.date_order, d.qty_order, d.revenue, d.price, {CALENDAR},
+  w.C1, w.C2, w.C3, w.C4, w.C5, w.C6
+FROM {DAILY} d LEFT JOIN {WIDE} w USING (prod_id, date_order)"""
+
+MIN_COMPETITOR_PRICE = f"SELECT * FROM {MIN_PRICE}"
+
+COMPETITOR_PRICE_WIDE = f"SELECT * FROM {WIDE}"
+
+MONTHLY_MEAN_QTY = f"""SELECT prod_id, date_trunc('month', date_order)::DATE AS year_month,
+  avg(qty_order) AS qty_order FROM {DAILY} GROUP BY ALL"""
+
+WEEKDAY_MEAN_QTY = f"""SELECT prod_id, lower(dayname(date_order)) AS day_week,
+  CAST(isodow(date_order) AS INTEGER) AS day_ordinal, avg(qty_order) AS qty_order
+FROM {DAILY} GROUP BY ALL"""
+
+BAD_DATE_TEXTS = f"""SELECT 'order_lines' AS source, date_order_str AS date_text, count(*) AS n_rows
+FROM {ORDERS} WHERE date_order IS NULL GROUP BY ALL
+UNION ALL
+SELECT 'price_quotes', date_extraction_str, count(*)
+FROM (SELECT date_extraction_str, {day_of('date_extraction_str')} AS d FROM price_quotes)
+WHERE d IS NULL GROUP BY ALL"""
+
+ORDER_CALENDAR_COLUMNS = f"""SELECT prod_id, date_order_str, qty_order, revenue, date_order,
+  lower(dayname(date_order)) AS day_week, CAST(isodow(date_order) AS INTEGER) AS day_ordinal,
+  CAST(month(date_order) AS INTEGER) AS month, date_trunc('month', date_order)::DATE AS month_start
+FROM {ORDERS}"""
+
+QUOTE_DATES = f"""SELECT prod_id, competitor, competitor_price, pay_type,
+  date_order AS date_extraction, date_order FROM {QUOTES}"""
+
+MASTER = f"({MASTER_TABLE})"
+
+PRICED_SALES_DAYS = f"""SELECT prod_id, date_order, qty_order, revenue, price, C1, C2, C3, C4, C5, C6
+FROM {MASTER} m WHERE coalesce(C1, C2, C3, C4, C5, C6) IS NOT NULL"""
+
+ROW_PRICE_SUMMARY = f"""SELECT prod_id, date_order,
+  CAST((C1 IS NULL)::INT + (C2 IS NULL)::INT + (C3 IS NULL)::INT + (C4 IS NULL)::INT
+       + (C5 IS NULL)::INT + (C6 IS NULL)::INT AS INTEGER) AS n_missing,
+  (coalesce(C1, 0) + coalesce(C2, 0) + coalesce(C3, 0) + coalesce(C4, 0) + coalesce(C5, 0) + coalesce(C6, 0))
+   / nullif((C1 IS NOT NULL)::INT + (C2 IS NOT NULL)::INT + (C3 IS NOT NULL)::INT + (C4 IS NOT NULL)::INT
+       + (C5 IS NOT NULL)::INT + (C6 IS NOT NULL)::INT, 0) AS comp_mean
+FROM {MASTER} m"""
+
+ABSENT_COMPETITORS = f"""SELECT prod_id, competitor FROM (
+  UNPIVOT (SELECT prod_id, count(C1) AS C1, count(C2) AS C2, count(C3) AS C3, count(C4) AS C4,
+                  count(C5) AS C5, count(C6) AS C6 FROM {MASTER} m GROUP BY prod_id)
+  ON C1, C2, C3, C4, C5, C6 INTO NAME competitor VALUE n) WHERE n = 0"""
+
+QUOTES_WITH_SALES = f"""SELECT p.prod_id, p.date_order, p.competitor, p.competitor_price,
+  d.qty_order, d.revenue, d.price
+FROM {MIN_PRICE} p LEFT JOIN {DAILY} d USING (prod_id, date_order)"""
+
+PRICE_PARITY = f"""SELECT prod_id, date_order, competitor, price, competitor_price,
+  price - competitor_price AS price_gap, CAST(sign(price - competitor_price) AS INTEGER) AS position,
+  qty_order, CASE WHEN qty_order > 0 THEN ln(qty_order) END AS log_qty
+FROM ({QUOTES_WITH_SALES}) WHERE price IS NOT NULL AND competitor_price IS NOT NULL"""
+
+ORDER_LINES_PREVIEW = f"""SELECT CAST(row_number() OVER (ORDER BY prod_id, date_order NULLS LAST,
+  qty_order NULLS LAST, revenue NULLS LAST) AS INTEGER) AS rank, prod_id, date_order, qty_order, revenue
+FROM {ORDERS} ORDER BY rank LIMIT 5"""
+
+DAILY_SALES_PREVIEW = f"""SELECT CAST(row_number() OVER (ORDER BY prod_id, date_order) AS INTEGER) AS rank,
+  prod_id, date_order, qty_order, revenue FROM {DAILY} ORDER BY rank LIMIT 5"""
+
+QUOTES_PREVIEW = f"""SELECT CAST(row_number() OVER (ORDER BY prod_id, date_order NULLS LAST, competitor,
+  competitor_price NULLS LAST, pay_type NULLS LAST) AS INTEGER) AS rank, prod_id, competitor,
+  competitor_price, pay_type, date_order AS date_extraction, date_order
+FROM {QUOTES} ORDER BY rank LIMIT 5"""
+
+MOST_QUOTED = f"""SELECT CAST(row_number() OVER (ORDER BY cnt DESC, prod_id, date_order NULLS LAST,
+  competitor, pay_type NULLS LAST) AS INTEGER) AS rank, prod_id, date_order, competitor, pay_type, cnt
+FROM (SELECT prod_id, date_order, competitor, pay_type, count(*) AS cnt FROM {QUOTES} GROUP BY ALL)
+ORDER BY rank LIMIT 5"""
+
+LEAST_QUOTED = f"""SELECT CAST(row_number() OVER (ORDER BY cnt, prod_id, date_order NULLS LAST,
+  competitor) AS INTEGER) AS rank, prod_id, date_order, competitor, cnt
+FROM (SELECT prod_id, date_order, competitor, count(*) AS cnt FROM {QUOTES} GROUP BY ALL)
+ORDER BY rank LIMIT 5"""
+
+BY_QUERY = {
+    "daily_sales": DAILY_SALES,
+    "order_calendar_columns": ORDER_CALENDAR_COLUMNS,
+    "quote_dates": QUOTE_DATES,
+    "bad_date_texts": BAD_DATE_TEXTS,
+    "min_competitor_price": MIN_COMPETITOR_PRICE,
+    "competitor_price_wide": COMPETITOR_PRICE_WIDE,
+    "master_table": MASTER_TABLE,
+    "monthly_mean_qty": MONTHLY_MEAN_QTY,
+    "weekday_mean_qty": WEEKDAY_MEAN_QTY,
+    "order_lines_preview": ORDER_LINES_PREVIEW,
+    "daily_sales_preview": DAILY_SALES_PREVIEW,
+    "quotes_preview": QUOTES_PREVIEW,
+    "most_quoted": MOST_QUOTED,
+    "least_quoted": LEAST_QUOTED,
+    "absent_competitors": ABSENT_COMPETITORS,
+    "priced_sales_days": PRICED_SALES_DAYS,
+    "row_price_summary": ROW_PRICE_SUMMARY,
+    "quotes_with_sales": QUOTES_WITH_SALES,
+    "price_parity": PRICE_PARITY,
+}
+"""Reference SQL per table job, keyed by the job's function name."""
