@@ -141,3 +141,115 @@ BY_QUERY = {
     "price_parity": PRICE_PARITY,
 }
 """Reference SQL per table job, keyed by the job's function name."""
+
+# Feature and model tables ------------------------------------------------
+
+CODES = f"""(SELECT m.*,
+  CAST(dense_rank() OVER (PARTITION BY prod_id ORDER BY day_week) - 1 AS INTEGER) AS day_code,
+  CAST(dense_rank() OVER (PARTITION BY prod_id ORDER BY month) - 1 AS INTEGER) AS month_code,
+  row_number() OVER (PARTITION BY prod_id ORDER BY date_order) AS rn,
+  first_value(qty_order) OVER (PARTITION BY prod_id ORDER BY date_order) AS first_qty,
+  lag(qty_order, 1) OVER (PARTITION BY prod_id ORDER BY date_order) AS lag1,
+  lag(qty_order, 2) OVER (PARTITION BY prod_id ORDER BY date_order) AS lag2,
+  lag(qty_order, 3) OVER (PARTITION BY prod_id ORDER BY date_order) AS lag3
+FROM {MASTER} m)"""
+
+LABEL_CODES = f"SELECT prod_id, date_order, day_week, month, day_code, month_code FROM {CODES}"
+
+QTY_LAG = f"""SELECT prod_id, date_order, qty_order,
+  CASE WHEN rn > 1 THEN lag1 ELSE first_qty END AS qty_lag_1 FROM {CODES}"""
+
+QTY_LAG_N = f"""SELECT prod_id, date_order, qty_order,
+  CASE WHEN rn > 2 THEN lag2 ELSE first_qty END AS qty_lag_2,
+  CASE WHEN rn > 3 THEN lag3 ELSE first_qty END AS qty_lag_3 FROM {CODES}"""
+
+QTY_LAG_SUM = f"""SELECT prod_id, date_order, qty_order,
+  coalesce(CASE WHEN rn > 2 THEN lag2 ELSE first_qty END, 0)
+  + coalesce(CASE WHEN rn > 3 THEN lag3 ELSE first_qty END, 0) AS cumsum_lag_3 FROM {CODES}"""
+
+PREPARED = f"""(SELECT prod_id, date_order, qty_order, revenue, price, day_code, month_code,
+  C1, C2, C3, C4, C5, C6, CASE WHEN rn > 1 THEN lag1 ELSE first_qty END AS qty_lag_1 FROM {CODES})"""
+
+PREPARE_FEATURES = f"SELECT * FROM {PREPARED}"
+
+_ROW_MEAN = ("((coalesce(C1, 0) + coalesce(C2, 0) + coalesce(C3, 0) + coalesce(C4, 0) + coalesce(C5, 0)"
+             " + coalesce(C6, 0)) / nullif((C1 IS NOT NULL)::INT + (C2 IS NOT NULL)::INT"
+             " + (C3 IS NOT NULL)::INT + (C4 IS NOT NULL)::INT + (C5 IS NOT NULL)::INT"
+             " + (C6 IS NOT NULL)::INT, 0))")
+
+
+def _filled(source: str, extra: str) -> str:
+    fills = ", ".join(
+        f"CASE WHEN count(C{k}) OVER (PARTITION BY prod_id) > 0 THEN coalesce(C{k}, {_ROW_MEAN}) END AS C{k}"
+        for k in range(1, 7))
+    return (f"SELECT prod_id, date_order, qty_order, revenue, price, {extra}{fills} "
+            f"FROM {source} s WHERE coalesce(C1, C2, C3, C4, C5, C6) IS NOT NULL")
+
+
+FILL_COMPETITOR_PRICES = _filled(MASTER, "")
+
+MODEL_ROWS = f"""(SELECT prod_id, date_order, qty_order, revenue, price, day_code, month_code,
+  C1, C2, C3, C4, C5, C6, qty_lag_1 FROM ({_filled(PREPARED, "day_code, month_code, qty_lag_1, ")})
+  WHERE price IS NOT NULL AND qty_order IS NOT NULL)"""
+
+MODEL_FEATURE_TABLE = f"SELECT * FROM {MODEL_ROWS}"
+
+SPLIT = f"""(SELECT r.*, row_number() OVER (PARTITION BY prod_id
+    ORDER BY md5(concat_ws('|', '200', prod_id, CAST(date_order AS VARCHAR))), date_order)
+  <= round(0.8 * count(*) OVER (PARTITION BY prod_id)) AS is_train FROM {MODEL_ROWS} r)"""
+
+TRAIN_TEST_SPLIT = f"SELECT prod_id, date_order, is_train FROM {SPLIT}"
+
+LINEAR_DEMAND_MODEL = f"""SELECT s.prod_id, s.date_order, s.price, s.qty_order AS Y_test, c.coef * s.price AS Y_pred
+FROM {SPLIT} s LEFT JOIN (SELECT prod_id, CASE WHEN sum(price * price) <> 0
+  THEN sum(price * qty_order) / sum(price * price) END AS coef FROM {SPLIT} WHERE is_train GROUP BY prod_id) c
+USING (prod_id) WHERE NOT s.is_train"""
+
+LINEAR_PRICE_COEFFICIENTS = f"""SELECT prod_id, count(*) AS n_rows, CASE WHEN sum(price * price) <> 0
+  THEN sum(price * qty_order) / sum(price * price) END AS coef FROM {MODEL_ROWS} GROUP BY prod_id"""
+
+LINEAR_HOLDOUT_METRICS = f"""SELECT prod_id, count(*) AS n_holdout,
+  avg(CASE WHEN Y_pred IS NOT NULL THEN abs(Y_test - Y_pred) END) AS mae,
+  avg(CASE WHEN Y_pred IS NOT NULL THEN (Y_test - Y_pred) * (Y_test - Y_pred) END) AS mse
+FROM ({LINEAR_DEMAND_MODEL}) GROUP BY prod_id"""
+
+PREDICTIONS_LONG = f"""SELECT prod_id, date_order, 'Y_pred' AS obs_type, Y_pred AS qty_sold FROM ({LINEAR_DEMAND_MODEL})
+UNION ALL SELECT prod_id, date_order, 'Y_test', Y_test FROM ({LINEAR_DEMAND_MODEL})"""
+
+CROSS_PRODUCT_PRICES = f"""SELECT f.prod_id, f.date_order, f.qty_order, f.price, o.prod_id AS other_prod_id,
+  o.price AS other_price FROM {DAILY} f JOIN {DAILY} o USING (date_order) WHERE f.prod_id = 'P1'"""
+
+PRODUCT_PAIR_WIDE = f"""SELECT f.prod_id, f.date_order, f.qty_order, f.price, lower(dayname(f.date_order)) AS day_week,
+  o.P6, o.P9 FROM {DAILY} f JOIN (SELECT date_order, max(CASE WHEN prod_id = 'P6' THEN price END) AS P6,
+  max(CASE WHEN prod_id = 'P9' THEN price END) AS P9 FROM {DAILY} WHERE prod_id IN ('P6', 'P9') GROUP BY 1) o
+USING (date_order) WHERE f.prod_id = 'P1'"""
+
+_OTHERS = ", ".join(f"max(CASE WHEN prod_id = 'P{k}' THEN price END) AS P{k}" for k in range(2, 10))
+
+OTHER_PRODUCT_FEATURES = f"""SELECT f.prod_id, f.date_order, f.qty_order, f.price,
+  {", ".join(f"o.P{k}" for k in range(2, 10))}
+FROM {DAILY} f LEFT JOIN (SELECT date_order, {_OTHERS} FROM {DAILY} GROUP BY 1) o USING (date_order)
+WHERE f.prod_id = 'P1'"""
+
+FILL_WITH_MIN = f"""SELECT prod_id, date_order, qty_order, price,
+  {", ".join(f"coalesce(P{k}, min(P{k}) OVER ()) AS P{k}" for k in range(2, 10))}
+FROM ({OTHER_PRODUCT_FEATURES})"""
+
+BY_QUERY.update({
+    "label_codes": LABEL_CODES,
+    "qty_lag": QTY_LAG,
+    "qty_lag_n": QTY_LAG_N,
+    "qty_lag_sum": QTY_LAG_SUM,
+    "fill_competitor_prices": FILL_COMPETITOR_PRICES,
+    "prepare_features": PREPARE_FEATURES,
+    "model_feature_table": MODEL_FEATURE_TABLE,
+    "train_test_split": TRAIN_TEST_SPLIT,
+    "linear_demand_model": LINEAR_DEMAND_MODEL,
+    "linear_price_coefficients": LINEAR_PRICE_COEFFICIENTS,
+    "linear_holdout_metrics": LINEAR_HOLDOUT_METRICS,
+    "predictions_long": PREDICTIONS_LONG,
+    "cross_product_prices": CROSS_PRODUCT_PRICES,
+    "product_pair_wide": PRODUCT_PAIR_WIDE,
+    "other_product_features": OTHER_PRODUCT_FEATURES,
+    "fill_with_min": FILL_WITH_MIN,
+})
