@@ -29,16 +29,9 @@ def day_of_text(text: Column | str, strict: bool = False) -> Column:
     check is an expression, so it costs no extra pass over the data).
     """
     trimmed = F.btrim(_col(text), F.lit(" "))
-    year = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 1)
-    month = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 2)
-    day = F.regexp_extract(trimmed, DATE_TEXT_PATTERN, 3)
-    y = F.when(year != "", year.cast("int"))
-    m = F.when(year != "", month.cast("int"))
-    d = F.when(year != "", day.cast("int"))
-    month_ok = m.between(1, 12)
-    last_day = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
-    valid = F.when(month_ok, (d >= 1) & (d <= last_day)).otherwise(F.lit(False))
-    parsed = F.when(valid, F.make_date(y, m, d))
+    part = [F.regexp_extract(trimmed, DATE_TEXT_PATTERN, i).try_cast("int") for i in (1, 2, 3)]
+    zero = F.lit(0)
+    parsed = F.try_make_timestamp_ntz(part[0], part[1], part[2], zero, zero, zero).cast("date")
     if not strict:
         return parsed
     return F.when(
