@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -56,3 +57,28 @@ def work_root(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new, unique sub-folder of the shared work folder for one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable on every executor (as ``--py-files``
+    would), once per application.  Needed before Python functions of the
+    package run inside tasks, e.g. in ``applyInPandas``."""
+    import importlib.util
+    import shutil
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    if importlib.util.find_spec("pricescope") is not None and spark.sparkContext.master.startswith("local") \
+            and os.getcwd() == os.path.dirname(package_dir):
+        _SHIPPED.add(app)
+        return
+    staging = tempfile.mkdtemp(prefix="pricescope-pkg-")
+    archive = shutil.make_archive(os.path.join(staging, "pricescope"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="pricescope")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
