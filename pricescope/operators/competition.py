@@ -168,3 +168,11 @@ def bad_date_texts(order_lines: DataFrame, price_quotes: DataFrame) -> DataFrame
                       F.col("date_extraction_str").alias("date_text")))
     return (orders.unionByName(quotes).groupBy("source", "date_text")
             .agg(F.count(F.lit(1)).cast(LongType()).alias("n_rows")))
+
+
+def price_index(master: DataFrame, competitors: Sequence[str] = COMPETITORS) -> DataFrame:
+    """Own daily price over the mean of the competitors' lowest prices that
+    day: above 1 means dearer than the competition on average."""
+    mean = row_mean(competitors)
+    return master.select("prod_id", "date_order", "price", mean.alias("comp_mean"),
+                         F.when(mean != 0, F.col("price") / mean).alias("price_index"))

@@ -94,3 +94,9 @@ def order_lines_preview(order_lines: DataFrame, n: int = 5) -> DataFrame:
 def daily_sales_preview(order_lines: DataFrame, n: int = 5) -> DataFrame:
     top = first_rows(daily_totals(order_lines), ["prod_id", "date_order"], n)
     return top.select("rank", "prod_id", "date_order", "qty_order", "revenue")
+
+
+def daily_qty_series(order_lines: DataFrame) -> DataFrame:
+    """Daily units per product in day order, gaps left unfilled."""
+    return daily_totals(order_lines).select("prod_id", "date_order", "qty_order").orderBy(
+        "prod_id", "date_order")

@@ -63,3 +63,48 @@ def cross_price_curve(spark: SparkSession, folder: str, focal=("P1",)) -> DataFr
     on_price = pairs.select("prod_id", "other_prod_id", F.lit("other_price_on_price").alias("curve"),
                             F.col("price").alias("x"), F.col("other_price").alias("y"))
     return stats.loess_curve(on_other.unionByName(on_price), ["prod_id", "other_prod_id", "curve"], "x", "y")
+
+
+def monthly_sales_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily units per product, the series behind the sales-over-time chart."""
+    from pricescope.operators.sales import daily_sales
+    return daily_sales(read_order_lines(spark, folder)).select("prod_id", "date_order", "qty_order")
+
+
+def exploration_charts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables behind each exploration chart, by chart name."""
+    from pricescope.plans import features, linear_model, tables
+    return {
+        "daily_units": monthly_sales_chart(spark, folder),
+        "monthly_mean_units": tables.monthly_mean_qty(spark, folder),
+        "weekday_mean_units": tables.weekday_mean_qty(spark, folder),
+        "competitor_price_boxplot": competitor_price_boxplot(spark, folder),
+        "competitor_price_density": competitor_price_density(spark, folder),
+        "demand_curve": demand_curve(spark, folder),
+        "cross_price_curve": cross_price_curve(spark, folder),
+        "product_pair_prices": features.product_pair_wide(spark, folder),
+        "units_against_competitor_price": tables.quotes_with_sales(spark, folder),
+        "price_parity": tables.price_parity(spark, folder),
+        "predicted_against_actual": linear_model.predictions_long(spark, folder),
+    }
+
+
+def write_exploration_report(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Writes every chart table as Parquet under ``output/<chart>`` and
+    returns one row per chart: its name, row count and location."""
+    written = []
+    for chart, table in exploration_charts(spark, folder).items():
+        path = f"{output.rstrip('/')}/{chart}"
+        table.write.mode("overwrite").parquet(path)
+        written.append(spark.read.parquet(path).groupBy().count()
+                       .select(F.lit(chart).alias("chart"), F.col("count").alias("n_rows"),
+                               F.lit(path).alias("path")))
+    report = written[0]
+    for part in written[1:]:
+        report = report.unionByName(part)
+    return report
+
+
+def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    from pricescope.session import work_folder
+    return write_exploration_report(spark, folder, work_folder(spark, "exploration"))

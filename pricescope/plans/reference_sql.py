@@ -253,3 +253,11 @@ BY_QUERY.update({
     "other_product_features": OTHER_PRODUCT_FEATURES,
     "fill_with_min": FILL_WITH_MIN,
 })
+
+DAILY_QTY_SERIES = f"SELECT prod_id, date_order, qty_order FROM {DAILY} ORDER BY prod_id, date_order"
+
+PRICE_INDEX = f"""SELECT prod_id, date_order, price, comp_mean,
+  CASE WHEN comp_mean <> 0 THEN price / comp_mean END AS price_index
+FROM (SELECT prod_id, date_order, price, {_ROW_MEAN} AS comp_mean FROM {MASTER} m)"""
+
+BY_QUERY.update({"daily_qty_series": DAILY_QTY_SERIES, "price_index": PRICE_INDEX})

@@ -93,3 +93,11 @@ def quotes_with_sales(spark: SparkSession, folder: str) -> DataFrame:
 def price_parity(spark: SparkSession, folder: str) -> DataFrame:
     return competition.price_parity(read_order_lines(spark, folder),
                                     read_price_quotes(spark, folder))
+
+
+def daily_qty_series(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.daily_qty_series(read_order_lines(spark, folder))
+
+
+def price_index(spark: SparkSession, folder: str) -> DataFrame:
+    return competition.price_index(master_table(spark, folder))
