@@ -40,38 +40,40 @@ MISSING = -1.0e12
 
 def _grow(X, r, idx, depth, max_depth, n_sub, rng, min_leaf, tree, gains):
     node = len(tree["feature"])
+    n = len(idx)
+    residual = r[idx]
+    total = residual.sum()
     tree["feature"].append(-1)
     tree["threshold"].append(0.0)
     tree["left"].append(-1)
     tree["right"].append(-1)
-    tree["value"].append(float(r[idx].mean()))
-    n = len(idx)
+    tree["value"].append(float(total / n))
     if depth >= max_depth or n < 2 * min_leaf:
         return node
-    total = r[idx].sum()
-    best_gain, best_feature, best_threshold = 0.0, -1, 0.0
-    sizes = np.arange(1, n)
-    for f in rng.choice(X.shape[1], size=n_sub, replace=False):
-        x = X[idx, f]
-        order = np.argsort(x, kind="stable")
-        xs = x[order]
-        left_sum = np.cumsum(r[idx][order])[:-1]
-        ok = (xs[1:] > xs[:-1]) & (sizes >= min_leaf) & (n - sizes >= min_leaf)
-        if not ok.any():
-            continue
-        gain = left_sum ** 2 / sizes + (total - left_sum) ** 2 / (n - sizes) - total * total / n
-        gain = np.where(ok, gain, -np.inf)
-        j = int(np.argmax(gain))
-        if gain[j] > best_gain + 1e-12 * (1.0 + abs(best_gain)):
-            middle = (xs[j] + xs[j + 1]) / 2
-            best_gain, best_feature = float(gain[j]), int(f)
-            best_threshold = float(middle if middle < xs[j + 1] else xs[j])
-    if best_feature < 0:
+    chosen = rng.choice(X.shape[1], size=n_sub, replace=False)
+    values = X[np.ix_(idx, chosen)]
+    order = np.argsort(values, axis=0, kind="stable")
+    xs = np.take_along_axis(values, order, axis=0)
+    left_sum = np.cumsum(residual[order], axis=0)[:-1]
+    sizes = np.arange(1, n)[:, None]
+    ok = (xs[1:] > xs[:-1]) & (sizes >= min_leaf) & (n - sizes >= min_leaf)
+    if not ok.any():
+        return node
+    gain = left_sum ** 2 / sizes + (total - left_sum) ** 2 / (n - sizes) - total * total / n
+    gain = np.where(ok, gain, -np.inf)
+    best_per_feature = gain.argmax(axis=0)
+    best_gains = gain[best_per_feature, np.arange(n_sub)]
+    k = int(best_gains.argmax())
+    if not best_gains[k] > 1e-12 * (1.0 + abs(total * total / n)):
         return node
-    gains[best_feature] += best_gain
-    goes_left = X[idx, best_feature] <= best_threshold
-    tree["feature"][node] = best_feature
-    tree["threshold"][node] = best_threshold
+    j = int(best_per_feature[k])
+    feature = int(chosen[k])
+    middle = (xs[j, k] + xs[j + 1, k]) / 2
+    threshold = float(middle if middle < xs[j + 1, k] else xs[j, k])
+    gains[feature] += float(best_gains[k])
+    goes_left = X[idx, feature] <= threshold
+    tree["feature"][node] = feature
+    tree["threshold"][node] = threshold
     tree["left"][node] = _grow(X, r, idx[goes_left], depth + 1, max_depth, n_sub, rng, min_leaf, tree, gains)
     tree["right"][node] = _grow(X, r, idx[~goes_left], depth + 1, max_depth, n_sub, rng, min_leaf, tree, gains)
     return node
@@ -168,6 +170,14 @@ def _cv_task(tree_counts):
     return run
 
 
+def _task_slots(df: DataFrame) -> int:
+    """Partitions for the model-fitting stage.  The inputs are tiny, so
+    adaptive execution would merge them into one or two tasks and fit the
+    models one after another; an explicit count keeps one slot per core
+    (several times over, to balance uneven fits)."""
+    return 4 * df.sparkSession.sparkContext.defaultParallelism
+
+
 def grid_search(train: DataFrame, features: DataFrame, tree_counts: Sequence[int] = TREE_COUNTS,
                 depths: Sequence[int] = DEPTHS, n_folds: int = 5) -> DataFrame:
     """Cross-validated R2 of every (tree count, depth) setting per product.
@@ -183,7 +193,8 @@ def grid_search(train: DataFrame, features: DataFrame, tree_counts: Sequence[int
                                    for k in range(n_folds) for d in depths]))
     tasks = (train.join(features, "prod_id").withColumn("_setting", settings)
              .select("*", "_setting.cv_fold", "_setting.max_depth").drop("_setting"))
-    scores = (tasks.groupBy("prod_id", "cv_fold", "max_depth")
+    groups = ["prod_id", "cv_fold", "max_depth"]
+    scores = (tasks.repartition(_task_slots(tasks), *groups).groupBy(*groups)
               .applyInPandas(_cv_task(tree_counts), CV_SCHEMA))
     grid = scores.groupBy("prod_id", "n_trees", "max_depth").agg(F.avg("r2").alias("mean_r2"))
     best = Window.partitionBy("prod_id").orderBy(F.desc("mean_r2"), "n_trees", "max_depth")
@@ -215,4 +226,5 @@ def final_fit(split_rows: DataFrame, features: DataFrame, best: DataFrame) -> Da
     and feature importances (``feature``, ``importance``) in one table."""
     ship_package(split_rows.sparkSession)
     tasks = split_rows.join(features, "prod_id").join(best.select("prod_id", "n_trees", "max_depth"), "prod_id")
-    return tasks.groupBy("prod_id").applyInPandas(_final_task, FINAL_SCHEMA)
+    return tasks.repartition(_task_slots(tasks), "prod_id").groupBy("prod_id").applyInPandas(
+        _final_task, FINAL_SCHEMA)
