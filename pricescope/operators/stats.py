@@ -141,12 +141,22 @@ def _density_from(weighted: DataFrame, stats: DataFrame, keys: Sequence[str], po
 
 
 def _density_stats(values: DataFrame, keys: Sequence[str], value: str, range_keys: Sequence[str],
-                   quartiles: DataFrame) -> DataFrame:
+                   quartiles: DataFrame | None) -> DataFrame:
+    """Per group: count, standard deviation, quartiles (exact ``percentile``
+    unless ``quartiles`` is given), the grid's range over ``range_keys`` and
+    the bandwidth.  One aggregation pass over the values."""
     v = F.col(value)
-    spread = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(v).alias("_sd"),
-                                       F.first(v).alias("_any"))
-    span = values.groupBy(*range_keys).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    stats = spread.where(F.col("_n") >= 2).join(quartiles, list(keys)).join(span, list(range_keys))
+    aggs = [F.count(F.lit(1)).alias("_n"), F.stddev_samp(v).alias("_sd"), F.first(v).alias("_any"),
+            F.min(v).alias("_min"), F.max(v).alias("_max")]
+    if quartiles is None:
+        aggs.append(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_qq"))
+    spread = values.groupBy(*keys).agg(*aggs)
+    if quartiles is None:
+        spread = spread.withColumns({"_q1": F.col("_qq")[0], "_q3": F.col("_qq")[1]}).drop("_qq")
+    else:
+        spread = spread.join(quartiles, list(keys))
+    span = spread.groupBy(*range_keys).agg(F.min("_min").alias("_lo"), F.max("_max").alias("_hi"))
+    stats = spread.where(F.col("_n") >= 2).join(span, list(range_keys))
     iqr = F.col("_q3") - F.col("_q1")
     return stats.withColumn("bandwidth", bandwidth(F.col("_sd"), iqr, F.col("_n"), F.col("_any")))
 
@@ -158,13 +168,12 @@ def kernel_density(values: DataFrame, keys: Sequence[str], value: str, range_key
 
     Groups with fewer than two values give no rows.  Exact quartiles use
     ``percentile``, so this suits daily tables (one value per group and day).
+    Repeated values are summed once with their count as weight, which is
+    exact and shrinks the work where prices repeat.
     """
     clean = values.where(F.col(value).isNotNull())
-    quartiles = clean.groupBy(*keys).agg(
-        F.percentile(value, F.array(F.lit(0.25), F.lit(0.75))).alias("_qq")).select(
-        *keys, F.col("_qq")[0].alias("_q1"), F.col("_qq")[1].alias("_q3"))
-    stats = _density_stats(clean, keys, value, range_keys, quartiles)
-    centres = clean.select(*keys, F.col(value).alias("_c"), F.lit(1.0).alias("_w"))
+    stats = _density_stats(clean, keys, value, range_keys, None)
+    centres = clean.groupBy(*keys, F.col(value).alias("_c")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     return _density_from(centres, stats, keys, points)
 
 
@@ -203,23 +212,35 @@ def loess_curve(rows: DataFrame, keys: Sequence[str], x: str, y: str, points: in
     and to the plain mean of rows with d <= D when none does.  Groups with
     fewer than two distinct x give no rows.  Each grid point is fitted
     directly; there is no interpolation between fits.
+
+    D comes from a ``min`` aggregation over runs of q consecutive rows in x
+    order rather than from sorting every distance, and the moment sums are
+    hash aggregations keyed by group and grid point, so the only sort is the
+    per-group ordering by x.
     """
     clean = rows.where(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         *keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    ranked = clean.withColumn("_dr", F.dense_rank().over(Window.partitionBy(*keys).orderBy("_x")))
+    by_x = Window.partitionBy(*keys).orderBy("_x")
+    ranked = clean.withColumns({"_dr": F.dense_rank().over(by_x), "_pos": F.row_number().over(by_x)})
     stats = (ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_x").alias("_lo"),
                                        F.max("_x").alias("_hi"), F.max("_dr").alias("_k"))
-             .where(F.col("_k") >= 2))
+             .where(F.col("_k") >= 2)
+             .withColumn("_q", F.floor(F.lit(span) * F.col("_n")).cast("int")))
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)
-    grid = (stats.select(*keys, "_n", "_lo", "_hi",
+    grid = (stats.select(*keys, "_q", "_lo", "_hi",
                          F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-            .withColumn("_g", F.col("_lo") + F.col("point") * step))
-    pairs = grid.join(ranked, list(keys)).withColumn("_d", F.abs(F.col("_x") - F.col("_g")))
-    at_point = Window.partitionBy(*keys, "point")
-    nearest = at_point.orderBy("_d")
-    q = F.floor(F.lit(span) * F.col("_n"))
-    pairs = pairs.withColumn("_rn", F.row_number().over(nearest))
-    pairs = pairs.withColumn("_radius", F.max(F.when(F.col("_rn") == q, F.col("_d"))).over(at_point))
+            .withColumn("_g", F.col("_lo") + F.col("point") * step).drop("_lo", "_hi"))
+    # The q nearest rows to a grid point are q consecutive rows in x order, so
+    # the q-th smallest distance is the narrowest such run's reach around it.
+    starts = ranked.join(stats.select(*keys, "_q"), list(keys)).select(
+        *keys, F.col("_pos").alias("_start"), F.col("_x").alias("_first"),
+        (F.col("_pos") + F.col("_q") - 1).alias("_end"))
+    ends = ranked.select(*keys, F.col("_pos").alias("_end"), F.col("_x").alias("_last"))
+    runs = starts.join(ends, [*keys, "_end"]).select(*keys, "_first", "_last")
+    reach = F.greatest(F.abs(F.col("_g") - F.col("_first")), F.abs(F.col("_last") - F.col("_g")))
+    radius = grid.join(runs, list(keys)).groupBy(*keys, "point", "_g").agg(F.min(reach).alias("_radius"))
+    pairs = radius.join(ranked.select(*keys, "_x", "_y", "_dr"), list(keys)).withColumn(
+        "_d", F.abs(F.col("_x") - F.col("_g")))
     ratio = F.col("_d") / F.col("_radius")
     w = F.when(F.col("_d") < F.col("_radius"), F.pow(1 - F.pow(ratio, 3), 3)).otherwise(F.lit(0.0))
     u = F.when(F.col("_radius") > 0, (F.col("_x") - F.col("_g")) / F.col("_radius")).otherwise(F.lit(0.0))
