@@ -137,3 +137,24 @@ def fill_with_min(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fills nulls in each column with that column's minimum over the
     product's rows; all-null columns stay null."""
     return df.withColumns({c: F.coalesce(F.col(c), F.min(c).over(by_product())) for c in cols})
+
+
+def select_features(df: DataFrame, label: str, keep: Sequence[str] = (),
+                    drop: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """The label and the model's feature columns, picked by a keep-list or a
+    drop-list.  A drop-list wins over a keep-list and always removes the
+    label from the features; giving neither is an error."""
+    if drop:
+        names = [c for c in df.columns if c not in set(drop) and c != label]
+    elif keep:
+        names = [c for c in keep if c != label]
+    else:
+        raise ValueError("give the feature columns to keep or to drop")
+    return df.select(label, *names), names
+
+
+def assemble_features(df: DataFrame, names: Sequence[str], output: str = "features") -> DataFrame:
+    """Adds an MLlib feature vector of ``names``; rows with a null feature
+    fail, so fill or drop them first."""
+    from pyspark.ml.feature import VectorAssembler
+    return VectorAssembler(inputCols=list(names), outputCol=output).transform(df)

@@ -136,3 +136,20 @@ def malformed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
 def validation_report(order_lines: DataFrame, quote_lines: DataFrame) -> DataFrame:
     """Malformed lines of both feeds with the first rule each breaks."""
     return malformed_lines(order_lines, ORDER_FEED).unionByName(malformed_lines(quote_lines, QUOTE_FEED))
+
+
+def read_feed_files(spark, path: str) -> DataFrame:
+    """Delivered CSV files under ``path`` as feed lines: one row per physical
+    line with its file, 1-based line number and the file's arrival time (its
+    modification time).  Each file is read whole and split on newlines, so a
+    task holds one delivered file at a time; line endings other than the
+    newline (a trailing CR) stay in the text, as the line rule expects."""
+    files = (spark.read.text(path, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_name"),
+                     F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.col("value")))
+    body = F.regexp_replace("value", "\n$", "")
+    lines = files.select("file_name", "received_at",
+                         F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+    return lines.where(~((F.col("_pos") == 0) & (F.col("line") == ""))).select(
+        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "received_at", "line")

@@ -69,3 +69,12 @@ def quote_days(price_quotes: DataFrame, strict: bool = False) -> DataFrame:
 def immediate_payment() -> Column:
     """Filter for quotes with a named day and immediate payment."""
     return (F.col("pay_type") == IMMEDIATE_PAYMENT) & F.col("date_order").isNotNull()
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema, null_value: str = "") -> DataFrame:
+    """A CSV input with a header, bound by position to a fixed schema; the
+    read fails on the first row that does not fit, as a bulk load would.
+    ``null_value`` is the text of a null field (by default an empty one;
+    give a marker such as ``\\N`` to keep empty texts apart from nulls)."""
+    return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+            .option("enforceSchema", True).option("nullValue", null_value).csv(path))
