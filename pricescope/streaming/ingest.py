@@ -32,6 +32,8 @@ FEED_LINE_SCHEMA = StructType([
 ])
 
 DAILY_KEYS = ["prod_id", "date_order"]
+SNAPSHOT_EVERY = 100
+"""Micro-batches between full snapshots of the daily table's row log."""
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -92,7 +94,8 @@ def _null_aware_add(old: str, inc: str):
     return F.when(~both_null, F.coalesce(F.col(old), F.lit(0.0)) + F.coalesce(F.col(inc), F.lit(0.0)))
 
 
-def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, target: str) -> None:
+def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, target: str,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Merges one micro-batch of order-feed lines into the daily table."""
     ledger_path, table_path = f"{target}/files", f"{target}/daily"
     applied = versioned.read_if_exists(spark, ledger_path)
@@ -114,15 +117,16 @@ def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tar
                           _null_aware_add("revenue", "_inc_rev").alias("revenue")))
     daily = with_calendar(merged.withColumn("price", unit_price())).select(
         *DAILY_KEYS, "qty_order", "revenue", "price", "day_week", "month")
-    versioned.write_batch(daily, table_path, batch_id)
+    versioned.write_changes(spark, daily, table_path, DAILY_KEYS, batch_id, snapshot_every)
     versioned.write_batch(batch.select("file_name").distinct(), ledger_path, batch_id)
     batch.unpersist()
 
 
 def start_daily_upsert(spark: SparkSession, lines: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: apply_upsert_batch(spark, batch, batch_id, target))
+              .foreachBatch(lambda batch, batch_id: apply_upsert_batch(spark, batch, batch_id, target,
+                                                                       snapshot_every))
               .queryName("daily_sales_upsert"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

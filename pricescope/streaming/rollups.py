@@ -36,39 +36,47 @@ def read_quote_stream(spark: SparkSession, landing: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _run(changes: DataFrame, sink: str, checkpoint: str, name: str,
-         available_now: bool = True) -> StreamingQuery:
+SNAPSHOT_EVERY = 100
+"""Micro-batches between full snapshots of a roll-up's row log."""
+
+
+def _run(changes: DataFrame, sink: str, checkpoint: str, name: str, keys: Sequence[str],
+         available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        versioned.write_changes(batch.sparkSession, batch, sink, keys, batch_id, snapshot_every)
+
     writer = (changes.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda batch, batch_id: versioned.write_batch(batch, sink, batch_id))
+              .foreachBatch(write)
               .queryName(name))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def start_daily_sales(orders: DataFrame, sink: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
+def start_daily_sales(orders: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                      snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keeps the daily sales table current as order lines arrive."""
-    return _run(sales.daily_sales(orders), sink, checkpoint, "daily_sales", available_now)
+    return _run(sales.daily_sales(orders), sink, checkpoint, "daily_sales", DAILY_KEYS, available_now,
+                snapshot_every)
 
 
-def start_min_competitor_price(quotes: DataFrame, sink: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
+def start_min_competitor_price(quotes: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                               snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keeps daily lowest immediate-payment prices current as quotes arrive."""
     return _run(competition.min_competitor_price(quotes), sink, checkpoint, "min_competitor_price",
-                available_now)
+                PRICE_KEYS, available_now, snapshot_every)
 
 
 def start_master_table(orders: DataFrame, quotes: DataFrame, sink: str, checkpoint: str,
-                       competitors: Sequence[str] = COMPETITORS,
-                       available_now: bool = True) -> StreamingQuery:
+                       competitors: Sequence[str] = COMPETITORS, available_now: bool = True,
+                       snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keeps the master table current while both streams arrive.
 
     Both streams feed one stateful aggregation over their union, so a quote
     arriving before or after its day's sales lands in the same state row.
     """
     return _run(competition.master_table(orders, quotes, competitors), sink, checkpoint,
-                "master_table", available_now)
+                "master_table", DAILY_KEYS, available_now, snapshot_every)
 
 
 def current_daily_sales(spark: SparkSession, sink: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 A micro-batch writes the new full value of every key it changed into
 ``<path>/batch_id=<n>``.  The current table holds, per key, the row from the
-highest batch id.  Readers therefore see one row per key; ``compact`` folds
-the log into a single snapshot batch when it grows long.
+highest batch id.  Every ``snapshot_every`` batches the batch instead writes
+the whole current table and marks itself as a snapshot; readers then only
+read batches from the newest snapshot on (partition pruning on
+``batch_id``), so reading stays proportional to recent changes however long
+the stream runs.
 """
 
 from __future__ import annotations
@@ -29,6 +32,20 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, path: str, before_batch: int | None = None) -> int | None:
+    """Highest batch id (below ``before_batch``) that holds a full snapshot."""
+    marks = read_if_exists(spark, _snapshots(path))
+    if marks is None:
+        return None
+    if before_batch is not None:
+        marks = marks.where(F.col("batch_id") < before_batch)
+    return marks.agg(F.max("batch_id")).first()[0]
+
+
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str],
                  before_batch: int | None = None) -> DataFrame | None:
     """The latest version of every key (optionally only versions written
@@ -38,14 +55,29 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str],
         return None
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
+    start = latest_snapshot(spark, path, before_batch)
+    if start is not None:
+        log = log.where(F.col("batch_id") >= start)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, path: str, keys: Sequence[str], batch_id: int) -> None:
-    """Rewrites the current rows as batch ``batch_id``, which must be higher
-    than every batch already written; older batches are then superseded."""
-    rows = current_rows(spark, path, keys)
-    if rows is not None:
-        write_batch(rows, path, batch_id)
+def write_changes(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str], batch_id: int,
+                  snapshot_every: int = 0) -> None:
+    """Writes a batch's changed rows; on every ``snapshot_every``-th batch
+    the batch holds the full table (earlier rows overlaid with the changes)
+    and is recorded as a snapshot."""
+    if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+        before = current_rows(spark, path, keys, before_batch=batch_id)
+        changes = changes.persist()
+        full = changes
+        if before is not None:
+            kept = before.join(changes.select(*keys), list(keys), "left_anti")
+            full = kept.unionByName(changes.select(*before.columns))
+        write_batch(full, path, batch_id)
+        changes.unpersist()
+        marker = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
+        marker.write.mode("overwrite").parquet(f"{_snapshots(path)}/at={batch_id}")
+        return
+    write_batch(changes, path, batch_id)
