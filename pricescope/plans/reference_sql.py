@@ -261,3 +261,35 @@ PRICE_INDEX = f"""SELECT prod_id, date_order, price, comp_mean,
 FROM (SELECT prod_id, date_order, price, {_ROW_MEAN} AS comp_mean FROM {MASTER} m)"""
 
 BY_QUERY.update({"daily_qty_series": DAILY_QTY_SERIES, "price_index": PRICE_INDEX})
+
+# Distribution statistics ---------------------------------------------------
+
+_DAILY_VALUES = f"(SELECT prod_id, competitor, competitor_price AS x FROM {MIN_PRICE} WHERE competitor_price IS NOT NULL)"
+
+COMPETITOR_PRICE_BOXPLOT = f"""WITH v AS {_DAILY_VALUES},
+q AS (SELECT prod_id, competitor, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS med,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY prod_id, competitor)
+SELECT q.prod_id, q.competitor, q.n AS n_values, q.q1, q.med AS median, q.q3,
+  min(CASE WHEN v.x >= q.q1 - 1.5 * (q.q3 - q.q1) THEN v.x END) AS whisker_low,
+  max(CASE WHEN v.x <= q.q3 + 1.5 * (q.q3 - q.q1) THEN v.x END) AS whisker_high,
+  sum(CASE WHEN v.x < q.q1 - 1.5 * (q.q3 - q.q1) OR v.x > q.q3 + 1.5 * (q.q3 - q.q1) THEN 1 ELSE 0 END) AS n_outliers
+FROM q JOIN v USING (prod_id, competitor)
+GROUP BY q.prod_id, q.competitor, q.n, q.q1, q.med, q.q3"""
+
+COMPETITOR_PRICE_DENSITY = f"""WITH v AS {_DAILY_VALUES},
+s AS (SELECT prod_id, competitor, count(*) AS n, stddev_samp(x) AS sd, quantile_cont(x, 0.25) AS q1,
+             quantile_cont(x, 0.75) AS q3, min(x) AS any_x FROM v GROUP BY prod_id, competitor),
+r AS (SELECT prod_id, min(x) AS lo, max(x) AS hi FROM v GROUP BY prod_id),
+b AS (SELECT s.*, r.lo, r.hi, 0.9 * (CASE WHEN least(sd, (q3 - q1) / 1.34) > 0 THEN least(sd, (q3 - q1) / 1.34)
+          WHEN sd > 0 THEN sd WHEN abs(any_x) > 0 THEN abs(any_x) ELSE 1.0 END) * pow(n, -0.2) AS h
+      FROM s JOIN r USING (prod_id) WHERE n >= 2),
+g AS (SELECT b.*, CAST(p.point AS INTEGER) AS point, lo + p.point * (hi - lo) / 511 AS gx
+      FROM b, generate_series(0, 511) AS p(point))
+SELECT g.prod_id, g.competitor, g.point, g.gx AS x,
+  sum(exp(-0.5 * ((g.gx - v.x) / g.h) * ((g.gx - v.x) / g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density,
+  g.h AS bandwidth
+FROM g JOIN v USING (prod_id, competitor)
+GROUP BY g.prod_id, g.competitor, g.point, g.gx, g.n, g.h"""
+
+BY_QUERY.update({"competitor_price_boxplot": COMPETITOR_PRICE_BOXPLOT,
+                 "competitor_price_density": COMPETITOR_PRICE_DENSITY})

@@ -191,3 +191,17 @@ def test_cross_price_curve_matches_numpy(spark, small):
             want = loess(sub[xcol].to_numpy(), sub[ycol].to_numpy(), grid)
             np.testing.assert_allclose(part.sort_values("point").fit.to_numpy(), want, rtol=2e-5, atol=1e-6)
     assert len(got) == 80 * expected_groups
+
+
+@pytest.mark.parametrize("name", ["competitor_price_boxplot", "competitor_price_density"])
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_statistics_match_sql(spark, data_root, name, which):
+    import os
+
+    from pricescope.plans import reference_sql
+    from tests.helpers import assert_same_rows, duckdb_frame
+    folder = os.path.join(data_root, which)
+    actual = getattr(exploration, name)(spark, folder).toPandas()
+    expected = duckdb_frame(folder, reference_sql.BY_QUERY[name])
+    expected = expected.astype({c: actual[c].dtype for c in actual.columns if c in ("n_values", "n_outliers")})
+    assert_same_rows(actual, expected, rel=1e-7)
