@@ -140,7 +140,7 @@ BY_QUERY = {
     "quotes_with_sales": QUOTES_WITH_SALES,
     "price_parity": PRICE_PARITY,
 }
-"""Reference SQL per table job, keyed by the job's function name."""
+"""SQL per job, keyed by the job's function name."""
 
 # Feature and model tables ------------------------------------------------
 

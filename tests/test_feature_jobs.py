@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricescope.plans import features, linear_model, reference_sql
+from pricescope.plans import features, linear_model, expected_sql
 from tests.helpers import assert_same_rows, duckdb_frame
 
 JOBS = {
@@ -30,12 +30,12 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, small, name):
     actual = JOBS[name](spark, small).toPandas()
-    expected = duckdb_frame(small, reference_sql.BY_QUERY[name])
+    expected = duckdb_frame(small, expected_sql.BY_QUERY[name])
     assert_same_rows(actual, expected, rel=1e-7)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql_on_odd_rows(spark, odd, name):
     actual = JOBS[name](spark, odd).toPandas()
-    expected = duckdb_frame(odd, reference_sql.BY_QUERY[name])
+    expected = duckdb_frame(odd, expected_sql.BY_QUERY[name])
     assert_same_rows(actual, expected, rel=1e-7)

@@ -198,10 +198,10 @@ def test_cross_price_curve_matches_numpy(spark, small):
 def test_statistics_match_sql(spark, data_root, name, which):
     import os
 
-    from pricescope.plans import reference_sql
+    from pricescope.plans import expected_sql
     from tests.helpers import assert_same_rows, duckdb_frame
     folder = os.path.join(data_root, which)
     actual = getattr(exploration, name)(spark, folder).toPandas()
-    expected = duckdb_frame(folder, reference_sql.BY_QUERY[name])
+    expected = duckdb_frame(folder, expected_sql.BY_QUERY[name])
     expected = expected.astype({c: actual[c].dtype for c in actual.columns if c in ("n_values", "n_outliers")})
     assert_same_rows(actual, expected, rel=1e-7)
