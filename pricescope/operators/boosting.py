@@ -170,12 +170,12 @@ def _cv_task(tree_counts):
     return run
 
 
-def _task_slots(df: DataFrame) -> int:
+def _task_slots(df: DataFrame, models: int) -> int:
     """Partitions for the model-fitting stage.  The inputs are tiny, so
     adaptive execution would merge them into one or two tasks and fit the
-    models one after another; an explicit count keeps one slot per core
-    (several times over, to balance uneven fits)."""
-    return 4 * df.sparkSession.sparkContext.defaultParallelism
+    models one after another; an explicit count gives every model its own
+    slot, up to four per core (to balance uneven fits)."""
+    return max(1, min(models, 4 * df.sparkSession.sparkContext.defaultParallelism))
 
 
 def grid_search(train: DataFrame, features: DataFrame, tree_counts: Sequence[int] = TREE_COUNTS,
@@ -194,7 +194,8 @@ def grid_search(train: DataFrame, features: DataFrame, tree_counts: Sequence[int
     tasks = (train.join(features, "prod_id").withColumn("_setting", settings)
              .select("*", "_setting.cv_fold", "_setting.max_depth").drop("_setting"))
     groups = ["prod_id", "cv_fold", "max_depth"]
-    scores = (tasks.repartition(_task_slots(tasks), *groups).groupBy(*groups)
+    models = train.select("prod_id").distinct().count() * n_folds * len(depths)
+    scores = (tasks.repartition(_task_slots(tasks, models), *groups).groupBy(*groups)
               .applyInPandas(_cv_task(tree_counts), CV_SCHEMA))
     grid = scores.groupBy("prod_id", "n_trees", "max_depth").agg(F.avg("r2").alias("mean_r2"))
     best = Window.partitionBy("prod_id").orderBy(F.desc("mean_r2"), "n_trees", "max_depth")
@@ -226,5 +227,6 @@ def final_fit(split_rows: DataFrame, features: DataFrame, best: DataFrame) -> Da
     and feature importances (``feature``, ``importance``) in one table."""
     ship_package(split_rows.sparkSession)
     tasks = split_rows.join(features, "prod_id").join(best.select("prod_id", "n_trees", "max_depth"), "prod_id")
-    return tasks.repartition(_task_slots(tasks), "prod_id").groupBy("prod_id").applyInPandas(
+    models = best.select("prod_id").distinct().count()
+    return tasks.repartition(_task_slots(tasks, models), "prod_id").groupBy("prod_id").applyInPandas(
         _final_task, FINAL_SCHEMA)
