@@ -176,3 +176,22 @@ def price_index(master: DataFrame, competitors: Sequence[str] = COMPETITORS) ->
     mean = row_mean(competitors)
     return master.select("prod_id", "date_order", "price", mean.alias("comp_mean"),
                          F.when(mean != 0, F.col("price") / mean).alias("price_index"))
+
+
+def competitor_price_changes(price_quotes: DataFrame) -> DataFrame:
+    """Each time a competitor's daily lowest immediate-payment price for a
+    product differs from its previous priced day: the day, the previous day,
+    both prices, the change and the relative change.  Shows who moves prices
+    and how often.  The window runs over daily rows of one product and
+    competitor, at most one row per day."""
+    daily = min_competitor_price(price_quotes).where(F.col("competitor_price").isNotNull())
+    order = Window.partitionBy("prod_id", "competitor").orderBy("date_order")
+    with_prev = daily.withColumns({
+        "previous_date": F.lag("date_order").over(order),
+        "previous_price": F.lag("competitor_price").over(order),
+    })
+    change = F.col("competitor_price") - F.col("previous_price")
+    return (with_prev.where(F.col("previous_price").isNotNull() & (change != 0))
+            .select("prod_id", "competitor", "date_order", "previous_date", "previous_price",
+                    "competitor_price", change.alias("price_change"),
+                    F.when(F.col("previous_price") != 0, change / F.col("previous_price")).alias("relative_change")))

@@ -100,3 +100,22 @@ def daily_qty_series(order_lines: DataFrame) -> DataFrame:
     """Daily units per product in day order, gaps left unfilled."""
     return daily_totals(order_lines).select("prod_id", "date_order", "qty_order").orderBy(
         "prod_id", "date_order")
+
+
+def promotion_days(order_lines: DataFrame, discount: float = 0.1) -> DataFrame:
+    """Sales days on which the product's unit price was at least ``discount``
+    below its median daily price, with that day's units beside the product's
+    median daily units (the lift a price cut bought).  Medians are exact,
+    linearly interpolated, over the product's days with a price and units."""
+    daily = daily_totals(order_lines).withColumn("price", unit_price()).where(
+        F.col("price").isNotNull() & F.col("qty_order").isNotNull())
+    per_product = Window.partitionBy("prod_id")
+    typical = daily.withColumns({
+        "median_price": F.percentile("price", 0.5).over(per_product),
+        "median_qty": F.percentile("qty_order", 0.5).over(per_product),
+    })
+    cut = 1 - F.col("price") / F.col("median_price")
+    return (typical.where((F.col("median_price") > 0) & (cut >= discount))
+            .select("prod_id", "date_order", "price", "median_price", cut.alias("discount"),
+                    "qty_order", "median_qty",
+                    F.when(F.col("median_qty") != 0, F.col("qty_order") / F.col("median_qty")).alias("qty_lift")))

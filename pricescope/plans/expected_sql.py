@@ -293,3 +293,20 @@ GROUP BY g.prod_id, g.competitor, g.point, g.gx, g.n, g.h"""
 
 BY_QUERY.update({"competitor_price_boxplot": COMPETITOR_PRICE_BOXPLOT,
                  "competitor_price_density": COMPETITOR_PRICE_DENSITY})
+
+COMPETITOR_PRICE_CHANGES = f"""SELECT prod_id, competitor, date_order, previous_date, previous_price, competitor_price,
+  competitor_price - previous_price AS price_change,
+  CASE WHEN previous_price <> 0 THEN (competitor_price - previous_price) / previous_price END AS relative_change
+FROM (SELECT *, lag(date_order) OVER w AS previous_date, lag(competitor_price) OVER w AS previous_price
+      FROM {MIN_PRICE} WHERE competitor_price IS NOT NULL
+      WINDOW w AS (PARTITION BY prod_id, competitor ORDER BY date_order))
+WHERE previous_price IS NOT NULL AND competitor_price <> previous_price"""
+
+PROMOTION_DAYS = f"""SELECT prod_id, date_order, price, median_price, 1 - price / median_price AS discount,
+  qty_order, median_qty, CASE WHEN median_qty <> 0 THEN qty_order / median_qty END AS qty_lift
+FROM (SELECT d.*, quantile_cont(price, 0.5) OVER (PARTITION BY prod_id) AS median_price,
+             quantile_cont(qty_order, 0.5) OVER (PARTITION BY prod_id) AS median_qty
+      FROM {DAILY} d WHERE price IS NOT NULL AND qty_order IS NOT NULL)
+WHERE median_price > 0 AND 1 - price / median_price >= 0.1"""
+
+BY_QUERY.update({"competitor_price_changes": COMPETITOR_PRICE_CHANGES, "promotion_days": PROMOTION_DAYS})

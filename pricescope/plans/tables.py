@@ -101,3 +101,11 @@ def daily_qty_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_index(spark: SparkSession, folder: str) -> DataFrame:
     return competition.price_index(master_table(spark, folder))
+
+
+def competitor_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return competition.competitor_price_changes(read_price_quotes(spark, folder))
+
+
+def promotion_days(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.promotion_days(read_order_lines(spark, folder))
