@@ -153,3 +153,14 @@ def read_feed_files(spark, path: str) -> DataFrame:
                          F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
     return lines.where(~((F.col("_pos") == 0) & (F.col("line") == ""))).select(
         "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "received_at", "line")
+
+
+def data_rows_as_text(lines: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Data lines with their fields trimmed and unquoted, the date kept as
+    the text of the file and numbers typed (empty fields null); one row per
+    ``(file_name, line_no)``.  The form a database loader inserts."""
+    rows = classify_lines(dedupe_lines(lines), layout).where(F.col("kind") == "data")
+    parts = F.split(F.col("line"), ",", -1)
+    date_index = layout.columns.index(layout.date_column)
+    return rows.select(*[clean_field(F.get(parts, date_index)).alias(c) if c == layout.date_column else F.col(c)
+                         for c in layout.columns])

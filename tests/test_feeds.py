@@ -154,3 +154,14 @@ def test_nightly_load_strict_and_lenient(spark, small, tmp_path):
     assert got == {(r.prod_id, r.date_order): (r.q, r.r) for r in want.collect()}
     assert again.count() == len(got)
     assert spark.table("lenient_ns.quarantine").count() == load.feed_validation_report(spark, small).count()
+
+
+def test_rows_as_text_keep_the_date_text(spark, odd):
+    _, data = expected(odd, "order_feed_lines", feeds.ORDER_FEED)
+    lines = spark.read.parquet(f"{odd}/order_feed_lines.parquet")
+    got = collections.Counter(
+        (r.prod_id, r.date_order_str, r.qty_order, r.revenue)
+        for r in feeds.data_rows_as_text(lines, feeds.ORDER_FEED).collect())
+    want = collections.Counter(
+        (v["prod_id"], v["date_order_str"], number(v["qty_order"]), number(v["revenue"])) for v, _ in data.values())
+    assert got == want
