@@ -63,22 +63,24 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Makes this package importable on every executor (as ``--py-files``
-    would), once per application.  Needed before Python functions of the
-    package run inside tasks, e.g. in ``applyInPandas``."""
+    """Makes this package importable in local-mode Python workers, once per
+    application.  Needed before Python functions of the package run inside
+    tasks, e.g. in ``applyInPandas``.  On a cluster the package must already
+    be installed on the executors (or passed with ``--py-files``), so nothing
+    is staged there."""
     import importlib.util
     import shutil
 
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
+    context = spark.sparkContext
+    app = context.applicationId
+    if app in _SHIPPED or not context.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    if importlib.util.find_spec("pricescope") is not None and spark.sparkContext.master.startswith("local") \
-            and os.getcwd() == os.path.dirname(package_dir):
+    if importlib.util.find_spec("pricescope") is not None and os.getcwd() == os.path.dirname(package_dir):
         _SHIPPED.add(app)
         return
     staging = tempfile.mkdtemp(prefix="pricescope-pkg-")
     archive = shutil.make_archive(os.path.join(staging, "pricescope"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="pricescope")
-    spark.sparkContext.addPyFile(archive)
+    context.addPyFile(archive)
     _SHIPPED.add(app)
