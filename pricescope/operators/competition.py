@@ -130,6 +130,7 @@ def price_parity(order_lines: DataFrame, price_quotes: DataFrame) -> DataFrame:
 
 
 def quotes_preview(price_quotes: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` quotes by product, quote day, competitor, price and pay type, with their rank."""
     q = quote_dates(price_quotes, strict=False)
     top = first_rows(q, ["prod_id", "date_order", "competitor", "competitor_price", "pay_type"], n)
     return top.select("rank", "prod_id", "competitor", "competitor_price", "pay_type",

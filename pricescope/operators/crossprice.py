@@ -27,6 +27,7 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def daily_prices(order_lines: DataFrame) -> DataFrame:
+    """Daily units, revenue and unit price per product and day."""
     return daily_totals(order_lines).withColumn("price", unit_price())
 
 

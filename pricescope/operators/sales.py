@@ -86,12 +86,14 @@ def first_rows(df: DataFrame, order_cols: list[str], n: int = 5) -> DataFrame:
 
 
 def order_lines_preview(order_lines: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` order lines by product, parsed day, units and revenue, with their rank."""
     parsed = order_days(order_lines).select("prod_id", "date_order", "qty_order", "revenue")
     top = first_rows(parsed, ["prod_id", "date_order", "qty_order", "revenue"], n)
     return top.select("rank", "prod_id", "date_order", "qty_order", "revenue")
 
 
 def daily_sales_preview(order_lines: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` daily rows by product and day, with their rank."""
     top = first_rows(daily_totals(order_lines), ["prod_id", "date_order"], n)
     return top.select("rank", "prod_id", "date_order", "qty_order", "revenue")
 

@@ -38,6 +38,7 @@ _RUNS: dict[tuple, DemandModelRun] = {}
 def demand_model_run(spark: SparkSession, folder: str, products: Sequence[str] = CATALOGUE,
                      tree_counts: Sequence[int] = boosting.TREE_COUNTS,
                      depths: Sequence[int] = boosting.DEPTHS) -> DemandModelRun:
+    """Tunes and fits the boosted model of each product once per session and keeps the split, the grid scores and the final fits cached."""
     key = (spark.sparkContext.applicationId, folder, tuple(products), tuple(tree_counts), tuple(depths))
     if key in _RUNS:
         return _RUNS[key]
@@ -65,16 +66,19 @@ def gbt_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gbt_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows scored by each product's tuned boosted-tree model."""
     return gbt_holdout_rows(spark, folder).select("prod_id", "date_order", "price", "Y_test", "Y_pred")
 
 
 def gbt_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated R2 of every boosted-tree setting per product, best marked."""
     grid = demand_model_run(spark, folder).grid
     return grid.select("prod_id", F.col("n_trees").cast("int"), F.col("max_depth").cast("int"),
                        "mean_r2", "is_best")
 
 
 def gbt_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked feature importances of each product's final boosted model."""
     ranked = demand_model_run(spark, folder).fitted.where(F.col("feature").isNotNull())
     order = Window.partitionBy("prod_id").orderBy(F.desc("importance"), "feature")
     return ranked.select("prod_id", "feature", "importance",
@@ -93,6 +97,7 @@ def holdout_predictions_by_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_comparison_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out error of the boosted and baseline models side by side."""
     return linear.comparison_metrics(holdout_predictions_by_model(spark, folder))
 
 
@@ -106,6 +111,7 @@ def export_model_results(spark: SparkSession, folder: str, output: str) -> DataF
 
 
 def model_results_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes each product's hold-out results per model as CSV under the shared work folder and lists the files."""
     from pricescope.session import work_folder
     return export_model_results(spark, folder, work_folder(spark, "model-results"))
 
@@ -120,5 +126,6 @@ def inferred_csv_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pooled_gbt_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows scored by one boosted model over all products."""
     from pricescope.operators import pooled
     return pooled.pooled_gbt(split_model_rows(spark, folder))

@@ -32,31 +32,37 @@ def raw_immediate_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def competitor_price_boxplot(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot numbers of daily lowest prices per product and competitor."""
     return stats.boxplot_stats(daily_min_prices(spark, folder), PRODUCT_COMPETITOR, "competitor_price")
 
 
 def competitor_price_quartiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles of all raw immediate-payment quotes per product and competitor."""
     return stats.approx_quartiles(raw_immediate_prices(spark, folder), PRODUCT_COMPETITOR,
                                   "competitor_price")
 
 
 def competitor_price_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact Gaussian kernel density of daily lowest prices on a 512-point grid."""
     return stats.kernel_density(daily_min_prices(spark, folder), PRODUCT_COMPETITOR,
                                 "competitor_price", ["prod_id"])
 
 
 def raw_quote_price_density_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Binned Gaussian kernel density of all raw immediate-payment quotes."""
     return stats.binned_kernel_density(raw_immediate_prices(spark, folder), PRODUCT_COMPETITOR,
                                        "competitor_price", ["prod_id"])
 
 
 def demand_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """LOESS curve of daily units on own price per product, 80 grid points."""
     daily = daily_totals(read_order_lines(spark, folder)).withColumn("price", unit_price())
     curve = stats.loess_curve(daily, ["prod_id"], "price", "qty_order")
     return curve.select("prod_id", "point", F.col("x").alias("price"), F.col("fit").alias("qty_fit"))
 
 
 def cross_price_curve(spark: SparkSession, folder: str, focal=("P1",)) -> DataFrame:
+    """LOESS curves of focal units on other prices and of other prices on the focal price."""
     pairs = crossprice.cross_product_prices(read_order_lines(spark, folder), focal)
     on_other = pairs.select("prod_id", "other_prod_id", F.lit("qty_on_other_price").alias("curve"),
                             F.col("other_price").alias("x"), F.col("qty_order").alias("y"))
@@ -106,5 +112,6 @@ def write_exploration_report(spark: SparkSession, folder: str, output: str) -> D
 
 
 def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes every exploration chart table under the shared work folder and lists them."""
     from pricescope.session import work_folder
     return write_exploration_report(spark, folder, work_folder(spark, "exploration"))

@@ -14,17 +14,21 @@ def linear_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_demand_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out rows scored by the no-intercept price model fitted per product."""
     return linear_holdout_rows(spark, folder).select("prod_id", "date_order", "price", "Y_test", "Y_pred")
 
 
 def linear_price_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """The no-intercept price slope of daily units per product, on all model rows."""
     return linear.price_coefficients(model_feature_table(spark, folder))
 
 
 def linear_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out MAE and MSE of the baseline model per product."""
     return linear.holdout_metrics(linear_demand_model(spark, folder))
 
 
 def predictions_long(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and actual hold-out units stacked for comparison."""
     return linear.predictions_long(linear_demand_model(spark, folder))
 

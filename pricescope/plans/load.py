@@ -19,14 +19,17 @@ from pricescope.sources.tables import read_table
 
 
 def order_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed order rows from the raw order feed, with file and line."""
     return feeds.parse_orders(read_table(spark, folder, "order_feed_lines"))
 
 
 def quote_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed quotes from the raw quote feed, with file and line."""
     return feeds.parse_quotes(read_table(spark, folder, "quote_feed_lines"))
 
 
 def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every malformed feed line with the first rule it breaks."""
     return feeds.validation_report(read_table(spark, folder, "order_feed_lines"),
                                    read_table(spark, folder, "quote_feed_lines"))
 

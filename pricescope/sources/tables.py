@@ -34,6 +34,7 @@ IMMEDIATE_PAYMENT = 2
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of table ``name`` in a folder of Parquet tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -43,10 +44,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The order-line table of ``folder`` with its fixed schema."""
     return spark.read.schema(ORDER_LINES_SCHEMA).parquet(table_path(folder, "order_lines"))
 
 
 def read_price_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """The competitor-quote table of ``folder`` with its fixed schema."""
     return spark.read.schema(PRICE_QUOTES_SCHEMA).parquet(table_path(folder, "price_quotes"))
 
 

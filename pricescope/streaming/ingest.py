@@ -73,6 +73,7 @@ def apply_feed_batch(spark: SparkSession, lines: DataFrame, batch_id: int, layou
 
 def start_feed_ingest(spark: SparkSession, lines: DataFrame, layout: feeds.FeedLayout, target: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Starts loading feed lines as they land: typed rows and quarantined lines per micro-batch."""
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: apply_feed_batch(spark, batch, batch_id, layout, target))
               .queryName(f"{layout.name}_ingest"))
@@ -86,6 +87,7 @@ def ingested_rows(spark: SparkSession, target: str) -> DataFrame:
 
 
 def quarantined_lines(spark: SparkSession, target: str) -> DataFrame:
+    """The malformed lines set aside so far."""
     return spark.read.parquet(f"{target}/quarantine").drop("batch_id")
 
 
@@ -124,6 +126,7 @@ def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tar
 
 def start_daily_upsert(spark: SparkSession, lines: DataFrame, target: str, checkpoint: str,
                        available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Starts merging arriving order files into the daily table."""
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda batch, batch_id: apply_upsert_batch(spark, batch, batch_id, target,
                                                                        snapshot_every))

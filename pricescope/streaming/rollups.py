@@ -80,12 +80,15 @@ def start_master_table(orders: DataFrame, quotes: DataFrame, sink: str, checkpoi
 
 
 def current_daily_sales(spark: SparkSession, sink: str) -> DataFrame:
+    """The daily sales table as kept current by the stream."""
     return versioned.current_rows(spark, sink, DAILY_KEYS)
 
 
 def current_min_competitor_price(spark: SparkSession, sink: str) -> DataFrame:
+    """The daily lowest prices as kept current by the stream."""
     return versioned.current_rows(spark, sink, PRICE_KEYS)
 
 
 def current_master_table(spark: SparkSession, sink: str) -> DataFrame:
+    """The master table as kept current by the stream."""
     return versioned.current_rows(spark, sink, DAILY_KEYS)

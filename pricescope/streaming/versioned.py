@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
