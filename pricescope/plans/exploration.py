@@ -79,7 +79,7 @@ def monthly_sales_chart(spark: SparkSession, folder: str) -> DataFrame:
 
 def exploration_charts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables behind each exploration chart, by chart name."""
-    from pricescope.plans import features, linear_model, tables
+    from pricescope.plans import features, tables
     return {
         "daily_units": monthly_sales_chart(spark, folder),
         "monthly_mean_units": tables.monthly_mean_qty(spark, folder),
@@ -91,10 +91,18 @@ def exploration_charts(spark: SparkSession, folder: str) -> dict[str, DataFrame]
         "product_pair_prices": features.product_pair_wide(spark, folder),
         "units_against_competitor_price": tables.quotes_with_sales(spark, folder),
         "price_parity": tables.price_parity(spark, folder),
-        "predicted_against_actual": linear_model.predictions_long(spark, folder),
+        "predicted_against_actual": predicted_against_actual(spark, folder),
     }
 
 
+def predicted_against_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and actual hold-out units of both demand models, stacked,
+    with the model ('MLR' or 'GBR') beside each row."""
+    from pricescope.plans.boosted_model import holdout_predictions_by_model
+    rows = holdout_predictions_by_model(spark, folder)
+    return rows.unpivot(["prod_id", "date_order", "model"], ["Y_pred", "Y_test"], "obs_type", "qty_sold")
+
+
 def write_exploration_report(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Writes every chart table as Parquet under ``output/<chart>`` and
     returns one row per chart: its name, row count and location."""

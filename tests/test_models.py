@@ -88,3 +88,14 @@ def test_export_writes_one_file_per_product_and_model(spark, small, run, tmp_pat
     assert len(files) == len(listing)
     header = files[0].read_text().splitlines()[0].split(",")
     assert header[:2] == ["prod_id", "date_order"] and header[-2:] == ["Y_test", "Y_pred"]
+
+
+def test_exploration_report_lists_every_chart(spark, small, run, tmp_path):
+    from pricescope.plans import exploration
+    report = {r.chart: r for r in exploration.write_exploration_report(spark, small, str(tmp_path / "r")).collect()}
+    charts = exploration.exploration_charts(spark, small)
+    assert set(report) == set(charts)
+    for name in ("monthly_mean_units", "competitor_price_boxplot", "predicted_against_actual"):
+        assert report[name].n_rows == charts[name].count()
+    both = charts["predicted_against_actual"].groupBy("model").count().collect()
+    assert {r.model for r in both} == {"MLR", "GBR"}
