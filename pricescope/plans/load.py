@@ -9,6 +9,8 @@ the previous tables stay as they were.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,18 @@ def feed_validation_report(spark: SparkSession, folder: str) -> DataFrame:
                                    read_table(spark, folder, "quote_feed_lines"))
 
 
-def _replace_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite").format("parquet").option("path", location)
+def _write_run(df: DataFrame, location: str, partition_by: list[str] | None = None) -> None:
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
+    writer.save(location)
+
+
+def _point_table(spark: SparkSession, name: str, location: str, partitioned: bool) -> None:
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    if partitioned:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def nightly_load(spark: SparkSession, order_lines: DataFrame, quote_lines: DataFrame,
@@ -47,8 +56,11 @@ def nightly_load(spark: SparkSession, order_lines: DataFrame, quote_lines: DataF
     in ``namespace`` (stored under ``warehouse``) and returns the daily table.
 
     The typed sales table keeps the parsed ``date_order``; the quote table
-    holds ``date_extraction`` and ``date_order``, both the quote day.  The
-    namespace is created when missing, so a rerun succeeds.
+    holds ``date_extraction`` and ``date_order``, both the quote day.  Every
+    table is first written in full to a new run folder; only when all four
+    writes have succeeded are the catalog entries pointed at them, so a
+    failed run leaves the previous tables as they were.  The namespace is
+    created when missing, so a rerun succeeds.
     """
     quarantine = feeds.validation_report(order_lines, quote_lines)
     if strict:
@@ -58,18 +70,20 @@ def nightly_load(spark: SparkSession, order_lines: DataFrame, quote_lines: DataF
             raise ValueError(f"malformed {row['feed']} line {row['file_name']}:{row['line_no']} "
                              f"({row['reason']}); nothing was loaded")
     base = warehouse.rstrip("/")
+    run = f"run-{uuid.uuid4().hex[:12]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{base}'")
     sales = feeds.parse_orders(order_lines).withColumn("prod_id", F.trim("prod_id"))
     quotes = feeds.parse_quotes(quote_lines).withColumn("prod_id", F.trim("prod_id"))
-    _replace_table(quarantine, f"{namespace}.quarantine", f"{base}/quarantine")
-    _replace_table(sales.select("prod_id", "date_order", "qty_order", "revenue"),
-                   f"{namespace}.sales", f"{base}/sales")
-    _replace_table(quotes.select("prod_id", "date_extraction", "date_order", "competitor",
-                                 "competitor_price", "pay_type"),
-                   f"{namespace}.comp_prices", f"{base}/comp_prices")
-    typed = spark.table(f"{namespace}.sales").select(
+    locations = {t: f"{base}/{t}/{run}" for t in ("quarantine", "sales", "comp_prices", "sales_agg")}
+    _write_run(quarantine, locations["quarantine"])
+    _write_run(sales.select("prod_id", "date_order", "qty_order", "revenue"), locations["sales"])
+    _write_run(quotes.select("prod_id", "date_extraction", "date_order", "competitor",
+                             "competitor_price", "pay_type"), locations["comp_prices"])
+    typed = spark.read.parquet(locations["sales"]).select(
         "prod_id", F.col("date_order").cast("string").alias("date_order_str"), "qty_order", "revenue")
-    _replace_table(daily_sales(typed), f"{namespace}.sales_agg", f"{base}/sales_agg", ["month"])
+    _write_run(daily_sales(typed), locations["sales_agg"], ["month"])
+    for table, location in locations.items():
+        _point_table(spark, f"{namespace}.{table}", location, table == "sales_agg")
     return spark.table(f"{namespace}.sales_agg").select(
         "prod_id", "date_order", "qty_order", "revenue", "price", "day_week", "month")
 
