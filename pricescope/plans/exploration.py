@@ -103,16 +103,25 @@ def predicted_against_actual(spark: SparkSession, folder: str) -> DataFrame:
     return rows.unpivot(["prod_id", "date_order", "model"], ["Y_pred", "Y_test"], "obs_type", "qty_sold")
 
 
-def write_exploration_report(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def write_exploration_report(spark: SparkSession, folder: str, output: str, parallel_jobs: int = 4) -> DataFrame:
     """Writes every chart table as Parquet under ``output/<chart>`` and
-    returns one row per chart: its name, row count and location."""
-    written = []
-    for chart, table in exploration_charts(spark, folder).items():
+    returns one row per chart: its name, row count and location.  The
+    charts are independent, so up to ``parallel_jobs`` of them run as
+    concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    charts = exploration_charts(spark, folder)
+
+    def write(chart: str) -> str:
         path = f"{output.rstrip('/')}/{chart}"
-        table.write.mode("overwrite").parquet(path)
-        written.append(spark.read.parquet(path).groupBy().count()
-                       .select(F.lit(chart).alias("chart"), F.col("count").alias("n_rows"),
-                               F.lit(path).alias("path")))
+        charts[chart].write.mode("overwrite").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        paths = dict(zip(charts, pool.map(write, charts)))
+    written = [spark.read.parquet(path).groupBy().count()
+               .select(F.lit(chart).alias("chart"), F.col("count").alias("n_rows"), F.lit(path).alias("path"))
+               for chart, path in paths.items()]
     report = written[0]
     for part in written[1:]:
         report = report.unionByName(part)
