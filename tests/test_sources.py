@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricescope.sources import feeds
 from pricescope.sources.tables import ORDER_LINES_SCHEMA, read_csv_typed, read_order_lines
