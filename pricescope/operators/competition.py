@@ -196,3 +196,16 @@ def competitor_price_changes(price_quotes: DataFrame) -> DataFrame:
             .select("prod_id", "competitor", "date_order", "previous_date", "previous_price",
                     "competitor_price", change.alias("price_change"),
                     F.when(F.col("previous_price") != 0, change / F.col("previous_price")).alias("relative_change")))
+
+
+def undercut_share(order_lines: DataFrame, price_quotes: DataFrame) -> DataFrame:
+    """Per product and competitor: on how many days both prices exist, and
+    the share of those days the competitor's lowest immediate-payment price
+    was below, equal to and above the own unit price."""
+    paired = price_parity(order_lines, price_quotes)
+    days = F.count(F.lit(1))
+    return paired.groupBy("prod_id", "competitor").agg(
+        days.alias("n_days"),
+        (F.sum((F.col("position") == 1).cast("int")) / days).alias("share_cheaper"),
+        (F.sum((F.col("position") == 0).cast("int")) / days).alias("share_equal"),
+        (F.sum((F.col("position") == -1).cast("int")) / days).alias("share_dearer"))

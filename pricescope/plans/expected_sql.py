@@ -310,3 +310,11 @@ FROM (SELECT d.*, quantile_cont(price, 0.5) OVER (PARTITION BY prod_id) AS media
 WHERE median_price > 0 AND 1 - price / median_price >= 0.1"""
 
 BY_QUERY.update({"competitor_price_changes": COMPETITOR_PRICE_CHANGES, "promotion_days": PROMOTION_DAYS})
+
+UNDERCUT_SHARE = f"""SELECT prod_id, competitor, count(*) AS n_days,
+  sum(CASE WHEN position = 1 THEN 1 ELSE 0 END) / count(*) AS share_cheaper,
+  sum(CASE WHEN position = 0 THEN 1 ELSE 0 END) / count(*) AS share_equal,
+  sum(CASE WHEN position = -1 THEN 1 ELSE 0 END) / count(*) AS share_dearer
+FROM ({PRICE_PARITY}) GROUP BY prod_id, competitor"""
+
+BY_QUERY.update({"undercut_share": UNDERCUT_SHARE})

@@ -132,3 +132,8 @@ def competitor_price_changes(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days priced at least 10% under the product's median price, with their unit lift."""
     return sales.promotion_days(read_order_lines(spark, folder))
+
+
+def undercut_share(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each competitor was cheaper than, equal to or dearer than own price, per product."""
+    return competition.undercut_share(read_order_lines(spark, folder), read_price_quotes(spark, folder))
