@@ -39,3 +39,25 @@ def test_typed_csv_fails_on_a_bad_row(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("prod_id,date_order_str,qty_order,revenue\nP1,2015-03-01,two,1\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         read_csv_typed(spark, str(tmp_path / "bad.csv"), ORDER_LINES_SCHEMA).collect()
+
+
+def test_feed_files_match_the_feed_table(spark, odd, tmp_path):
+    import duckdb
+
+    lines = duckdb.sql(
+        f"SELECT DISTINCT file_name, line_no, line FROM '{odd}/order_feed_lines.parquet' ORDER BY 1, 2").fetchall()
+    files = {}
+    for name, number, text in lines:
+        files.setdefault(name, []).append((number, text))
+    for name, numbered in files.items():
+        assert [n for n, _ in numbered] == list(range(1, len(numbered) + 1))
+        target = tmp_path / name.replace("/", "_")
+        target.write_text("\n".join(t for _, t in numbered) + "\n", encoding="utf-8", newline="")
+    from_files = feeds.parse_orders(feeds.read_feed_files(spark, str(tmp_path))).collect()
+    from_table = feeds.parse_orders(spark.read.parquet(f"{odd}/order_feed_lines.parquet")).collect()
+
+    got = {(r.file_name.rsplit("/", 1)[-1], r.line_no): (r.prod_id, r.date_order, r.qty_order, r.revenue)
+           for r in from_files}
+    want = {(r.file_name.replace("/", "_"), r.line_no): (r.prod_id, r.date_order, r.qty_order, r.revenue)
+            for r in from_table}
+    assert got == want
