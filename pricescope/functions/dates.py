@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TEXT_PATTERN = r"(?s)^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T].*)?$"
+DATE_TEXT_PATTERN = r"(?s)^(\d{4})[-/](\d{1,2})[-/](\d{1,2})(?:[ T].*)?\z"
 """Year, month and day groups of a date text, with an optional time part."""
 
 

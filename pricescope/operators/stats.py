@@ -116,8 +116,9 @@ def _grid_frame(stats: DataFrame, keys: Sequence[str], points: int) -> DataFrame
 def _near_points(center: Column, h: Column, points: int) -> Column:
     """Grid points within the kernel's reach of ``center``."""
     step = (F.col("_hi") - F.col("_lo")) / (points - 1)
-    first = F.greatest(F.lit(0), F.ceil((center - KERNEL_REACH * h - F.col("_lo")) / step).cast("int"))
-    last = F.least(F.lit(points - 1), F.floor((center + KERNEL_REACH * h - F.col("_lo")) / step).cast("int"))
+    # Limited before the cast: a wide kernel on a narrow grid reaches more points than an int can count.
+    first = F.ceil(F.least(F.greatest((center - KERNEL_REACH * h - F.col("_lo")) / step, F.lit(0.0)), F.lit(float(points)))).cast("int")
+    last = F.floor(F.greatest(F.least((center + KERNEL_REACH * h - F.col("_lo")) / step, F.lit(points - 1.0)), F.lit(-1.0))).cast("int")
     all_points = F.sequence(F.lit(0), F.lit(points - 1))
     return F.when(step > 0, F.when(first <= last, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
                   ).otherwise(all_points)

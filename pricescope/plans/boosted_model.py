@@ -28,11 +28,19 @@ class DemandModelRun:
     """The outputs of one tuning-and-fitting run."""
 
     split_rows: DataFrame
+    features: DataFrame
     grid: DataFrame
     fitted: DataFrame
 
 
-_RUNS: dict[tuple, DemandModelRun] = {}
+_RUNS: dict[tuple, tuple[list, DemandModelRun]] = {}
+
+
+def _input_version(spark: SparkSession, folder: str) -> list:
+    """Name, size and time of the files the models are fitted on; it changes when a table is rewritten."""
+    tables = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("order_lines", "price_quotes"))
+    seen = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct() for t in tables]
+    return sorted(tuple(row) for row in seen[0].union(seen[1]).collect())
 
 
 def demand_model_run(spark: SparkSession, folder: str, products: Sequence[str] = CATALOGUE,
@@ -40,8 +48,13 @@ def demand_model_run(spark: SparkSession, folder: str, products: Sequence[str] =
                      depths: Sequence[int] = boosting.DEPTHS) -> DemandModelRun:
     """Tunes and fits the boosted model of each product once per session and keeps the split, the grid scores and the final fits cached."""
     key = (spark.sparkContext.applicationId, folder, tuple(products), tuple(tree_counts), tuple(depths))
+    version = _input_version(spark, folder)
     if key in _RUNS:
-        return _RUNS[key]
+        known, run = _RUNS[key]
+        if known == version:
+            return run
+        for frame in (run.split_rows, run.features, run.grid, run.fitted):
+            frame.unpersist()
     rows = split_model_rows(spark, folder).where(F.col("prod_id").isin(list(products)))
     n_train = F.sum(F.col("is_train").cast("int")).over(Window.partitionBy("prod_id"))
     rows = rows.withColumn("_n_train", n_train).where(F.col("_n_train") >= MIN_TRAIN_ROWS).drop("_n_train")
@@ -50,8 +63,8 @@ def demand_model_run(spark: SparkSession, folder: str, products: Sequence[str] =
     train = boosting.assign_folds(rows.where("is_train"))
     grid = boosting.grid_search(train, features, tree_counts, depths).cache()
     fitted = boosting.final_fit(rows, features, grid.where("is_best")).cache()
-    run = DemandModelRun(rows, grid, fitted)
-    _RUNS[key] = run
+    run = DemandModelRun(rows, features, grid, fitted)
+    _RUNS[key] = version, run
     return run
 
 
@@ -86,19 +99,20 @@ def gbt_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def holdout_predictions_by_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out rows of both models, labelled 'MLR' and 'GBR', for the
-    products the boosted model covers."""
+    """Hold-out rows of both models, labelled 'MLR' (every product) and 'GBR'
+    (the products the boosted model covers)."""
     from pricescope.plans.linear_model import linear_holdout_rows
     boosted = gbt_holdout_rows(spark, folder)
-    covered = boosted.select("prod_id").distinct()
-    baseline = linear_holdout_rows(spark, folder).join(covered, "prod_id")
+    baseline = linear_holdout_rows(spark, folder)
     return (baseline.withColumn("model", F.lit("MLR"))
             .unionByName(boosted.withColumn("model", F.lit("GBR"))))
 
 
 def model_comparison_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out error of the boosted and baseline models side by side."""
-    return linear.comparison_metrics(holdout_predictions_by_model(spark, folder))
+    rows = holdout_predictions_by_model(spark, folder)
+    covered = rows.where("model = 'GBR'").select("prod_id").distinct()
+    return linear.comparison_metrics(rows.join(covered, "prod_id"))
 
 
 def export_model_results(spark: SparkSession, folder: str, output: str) -> DataFrame:

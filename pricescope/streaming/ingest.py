@@ -43,9 +43,13 @@ def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
 
 
-def _new_lines(spark: SparkSession, lines: DataFrame, rows_path: str, batch_id: int) -> DataFrame:
-    """Lines of this batch whose ``(file_name, line_no)`` no earlier batch loaded."""
+def _new_lines(spark: SparkSession, lines: DataFrame, rows_path: str, quarantine_path: str, batch_id: int) -> DataFrame:
+    """Lines of this batch whose ``(file_name, line_no)`` no earlier batch loaded or quarantined."""
     batch = feeds.dedupe_lines(lines).withColumn("received_date", F.to_date("received_at"))
+    quarantined = versioned.read_if_exists(spark, quarantine_path)
+    if quarantined is not None:
+        batch = batch.join(quarantined.where(F.col("batch_id") != batch_id).select("file_name", "line_no"),
+                           ["file_name", "line_no"], "left_anti")
     loaded = versioned.read_if_exists(spark, rows_path)
     if loaded is None:
         return batch
@@ -60,7 +64,7 @@ def apply_feed_batch(spark: SparkSession, lines: DataFrame, batch_id: int, layou
     """Loads one micro-batch of feed lines into ``target/rows`` and
     ``target/quarantine``; replaying the same batch id gives the same result."""
     rows_path, quarantine_path = f"{target}/rows", f"{target}/quarantine"
-    fresh = _new_lines(spark, lines, rows_path, batch_id).cache()
+    fresh = _new_lines(spark, lines, rows_path, quarantine_path, batch_id).cache()
     parse = feeds.parse_orders if layout is feeds.ORDER_FEED else feeds.parse_quotes
     typed = parse(fresh.drop("received_date")).withColumns({
         "received_date": F.to_date("received_at"), "batch_id": F.lit(batch_id)})
@@ -99,14 +103,14 @@ def _null_aware_add(old: str, inc: str):
 def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, target: str,
                        snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Merges one micro-batch of order-feed lines into the daily table."""
-    ledger_path, table_path = f"{target}/files", f"{target}/daily"
+    ledger_path, table_path = f"{target}/lines", f"{target}/daily"
     applied = versioned.read_if_exists(spark, ledger_path)
     batch = feeds.dedupe_lines(lines)
     if applied is not None:
-        done = applied.where(F.col("batch_id") < batch_id).select("file_name").distinct()
-        batch = batch.join(done, "file_name", "left_anti")
+        done = applied.where(F.col("batch_id") < batch_id).select("file_name", "line_no")
+        batch = batch.join(done, ["file_name", "line_no"], "left_anti")
     batch = batch.cache()
-    rows = feeds.parse_orders(batch).withColumn("prod_id", F.trim("prod_id"))
+    rows = feeds.parse_orders(batch)
     increments = rows.groupBy(*DAILY_KEYS).agg(F.sum("qty_order").alias("_inc_qty"),
                                                 F.sum("revenue").alias("_inc_rev"))
     before = versioned.current_rows(spark, table_path, DAILY_KEYS, before_batch=batch_id)
@@ -120,7 +124,7 @@ def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tar
     daily = with_calendar(merged.withColumn("price", unit_price())).select(
         *DAILY_KEYS, "qty_order", "revenue", "price", "day_week", "month")
     versioned.write_changes(spark, daily, table_path, DAILY_KEYS, batch_id, snapshot_every)
-    versioned.write_batch(batch.select("file_name").distinct(), ledger_path, batch_id)
+    versioned.write_batch(batch.select("file_name", "line_no"), ledger_path, batch_id)
     batch.unpersist()
 
 

@@ -79,6 +79,8 @@ def test_importances_sum_to_one(spark, small, run):
 
 def test_export_writes_one_file_per_product_and_model(spark, small, run, tmp_path):
     listing = boosted_model.export_model_results(spark, small, str(tmp_path / "out")).toPandas()
+    baseline = linear_model.linear_demand_model(spark, small).select("prod_id").distinct().collect()
+    assert set(listing[listing.model == "MLR"].prod_id) == {r.prod_id for r in baseline}
     split = features.train_test_split(spark, small).toPandas()
     holdout = split[~split.is_train].groupby("prod_id").size()
     assert set(listing.model) == {"MLR", "GBR"}

@@ -69,6 +69,14 @@ def test_boxplot_example(spark):
     assert (row.whisker_low, row.whisker_high, row.n_outliers) == (1.0, 4.0, 1)
 
 
+def test_density_of_prices_a_cent_apart(spark):
+    """A kernel far wider than the grid covers all of its points."""
+    prices = [("A", 2000.0), ("A", 2000.0), ("B", 2000.01), ("B", 2000.0)]
+    df = spark.createDataFrame([("P", *p) for p in prices], "prod_id string, competitor string, competitor_price double")
+    out = stats.kernel_density(df, ["prod_id", "competitor"], "competitor_price", ["prod_id"])
+    assert {r["competitor"]: r["count"] for r in out.groupBy("competitor").count().collect()} == {"A": 512, "B": 512}
+
+
 def test_bandwidth_example(spark):
     df = spark.createDataFrame([("P", "C", float(v)) for v in (1, 2, 3, 4, 100)],
                                "prod_id string, competitor string, competitor_price double")
