@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 #: Words are counted by hash in this many slots; the counts only order the words.
 SLOTS = 1 << 16
-#: Up to this many doc_ids are sent to all tasks to pick texts; more are joined by a shuffle.
-BROADCAST_IDS = 1_000_000
+#: Up to this many lines' places (some 60 MB) are sent to all tasks to pick lines; more are joined by a shuffle.
+BROADCAST_LINES = 1_000_000
 
 
 def line_words(line: Column) -> Column:
@@ -38,7 +38,7 @@ def word_set(line: Column, levels: Column) -> Column:
         level = F.get(levels, F.pmod(code, F.lit(SLOTS)).cast("int"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(code, 8))
 
-    return F.array_sort(F.array_distinct(F.transform(line_words(line), number)))
+    return F.sort_array(F.array_distinct(F.transform(line_words(line), number)))
 
 
 def similar_enough(both: Column, sizes: Column, percent: int) -> Column:
@@ -80,16 +80,28 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
              .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
              .select("doc_id_a", "line_no_a", "doc_id_b", "line_no_b").distinct().checkpoint())
 
-    needed = pairs.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct().checkpoint()
-    if needed.count() <= BROADCAST_IDS:
-        needed = F.broadcast(needed)
-    whole = lines_of(named.join(needed, "doc_id", "left_semi")).select("doc_id", "line_no", word_set(F.col("line"), levels).alias("words"))
-    for side in "ab":
-        pairs = pairs.join(whole.select(*[F.col(c).alias(f"{c}_{side}") for c in whole.columns]), [f"doc_id_{side}", f"line_no_{side}"])
-    later = (pairs.select("doc_id_b", "line_no_b", F.size(F.array_intersect("words_a", "words_b")).alias("both"),
-                          (F.size("words_a") + F.size("words_b")).alias("sizes"))
-             .where(similar_enough(F.col("both"), F.col("sizes"), percent))
-             .select(F.col("doc_id_b").alias("doc_id"), F.col("line_no_b").alias("line_no")).distinct())
+    def confirmed(candidates: DataFrame) -> DataFrame:
+        """The later lines of those pairs whose whole word sets are similar enough."""
+        places = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
+        needed = candidates.select(F.explode(F.array(*places)).alias("place")).select("place.*").distinct().checkpoint()
+        if needed.count() <= BROADCAST_LINES:
+            needed = F.broadcast(needed)
+        whole = lines_of(named).join(needed, ["doc_id", "line_no"], "left_semi").select(
+            "doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).checkpoint()
+        for side in "ab":
+            candidates = candidates.join(whole.select(*[F.col(c).alias(f"{c}_{side}") for c in whole.columns]),
+                                         [f"doc_id_{side}", f"line_no_{side}"])
+        return (candidates.select("doc_id_b", "line_no_b", F.size(F.array_intersect("words_a", "words_b")).alias("both"),
+                                  (F.size("words_a") + F.size("words_b")).alias("sizes"))
+                .where(similar_enough(F.col("both"), F.col("sizes"), percent))
+                .select(F.col("doc_id_b").alias("doc_id"), F.col("line_no_b").alias("line_no")).distinct().checkpoint())
+
+    # One match is enough to remove a line, so its earliest candidate goes first, and the others only if that fails.
+    earliest = pairs.groupBy("doc_id_b", "line_no_b").agg(F.min(F.struct("doc_id_a", "line_no_a")).alias("early"))
+    matched = confirmed(earliest.select("early.*", "doc_id_b", "line_no_b"))
+    open_pairs = pairs.join(matched.select(F.col("doc_id").alias("doc_id_b"), F.col("line_no").alias("line_no_b")),
+                            ["doc_id_b", "line_no_b"], "left_anti")
+    later = matched.union(confirmed(open_pairs))
     stay = (firsts.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_stay")))
 
