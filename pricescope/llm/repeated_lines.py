@@ -16,6 +16,9 @@ SLOTS = 1 << 16
 #: Up to this many lines' places (some 60 MB) are sent to all tasks to pick lines; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
 
+#: Two sets of this many words or more must share LONG_SHARED of their first words, so each counts that many more of them.
+LONG_SET, LONG_SHARED = 50, 4
+
 
 def line_words(line: Column) -> Column:
     return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
@@ -61,12 +64,13 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
     named = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     levels = rarity(lines_of(named))
     n = F.size("words")
+    first_words = (n * (100 - percent) / 100).cast("int") + F.when(n >= LONG_SET, LONG_SHARED).otherwise(1)
     marks = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
     sets = (lines_of(named).select("doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).where(n >= least_words)
             .select(F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
                     F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"),
-                             F.slice("words", 1, (n * (100 - percent) / 100).cast("int") + 1).alias("prefix")).alias("line")))
+                             F.slice("words", 1, first_words).alias("prefix")).alias("line")))
     firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*").checkpoint()
 
     entries = firsts.select("doc_id", "line_no", "n", "marks", F.posexplode("prefix").alias("at", "word"))
@@ -78,7 +82,9 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
              .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
              .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
              .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
-             .select("doc_id_a", "line_no_a", "doc_id_b", "line_no_b").distinct().checkpoint())
+             .groupBy("doc_id_a", "line_no_a", "doc_id_b", "line_no_b")
+             .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("least"))
+             .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)).drop("shared", "least").checkpoint())
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         """The later lines of those pairs whose whole word sets are similar enough."""

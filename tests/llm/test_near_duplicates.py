@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
+
 from pricescope.llm import near_duplicates, repeated_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,8 +61,9 @@ def test_one_of_each_group_stays(spark):
     assert near_duplicates.keep_one_of_each(documents.limit(0)).count() == 0
 
 
-def test_removed_lines_equal_brute_force(spark):
-    rows = [(i, None if t is None else "\n".join(" ".join(t.split(" ")[j:j + 15]) for j in range(0, len(t.split(" ")), 15)))
+@pytest.mark.parametrize("size", [15, 70])
+def test_removed_lines_equal_brute_force(spark, size):
+    rows = [(i, None if t is None else "\n".join(" ".join(t.split(" ")[j:j + size]) for j in range(0, len(t.split(" ")), size)))
             for i, t in _texts()]
     documents = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, line_no int")
     seen, expected = [], {}
