@@ -21,12 +21,12 @@ LONG_SET, LONG_SHARED = 50, 4
 
 
 def line_words(line: Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
 
 
-def rarity(lines: DataFrame) -> Column:
+def rarity(documents: DataFrame) -> Column:
     """An array with a level for each slot of word hashes; words in higher levels are commoner."""
-    words = lines.select(F.explode(F.split("line", r"[\x20\x09-\x0D]+")).alias("word"))
+    words = documents.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     slots = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot")).count().collect()  # at most SLOTS rows
     levels = ["0"] * SLOTS
     for slot, count in slots:
@@ -62,7 +62,7 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
         return frame.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
 
     named = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    levels = rarity(lines_of(named))
+    levels = rarity(named)
     n = F.size("words")
     first_words = (n * (100 - percent) / 100).cast("int") + F.when(n >= LONG_SET, LONG_SHARED).otherwise(1)
     marks = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
@@ -75,21 +75,23 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
 
     entries = firsts.select("doc_id", "line_no", "n", "marks", F.posexplode("prefix").alias("at", "word"))
     early, late = (entries.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "line_no", "n", "marks", "at")]) for side in "ab")
-    sizes = F.col("n_a") + F.col("n_b")
-    at_most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    pairs = (early.join(late, "word")
-             .where("doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b)")
-             .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
-             .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
-             .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
-             .groupBy("doc_id_a", "line_no_a", "doc_id_b", "line_no_b")
-             .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("least"))
-             .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)).drop("shared", "least").checkpoint())
+    places = ["doc_id_a", "line_no_a", "doc_id_b", "line_no_b"]
+
+    def candidates_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """Pairs of lines that share first words and may be similar enough, with the number of words they share there."""
+        sizes = F.col("n_a") + F.col("n_b")
+        at_most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+        return (earlier.join(later, "word")
+                .where("doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b)")
+                .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
+                .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
+                .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
+                .groupBy(*places).agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("least")))
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         """The later lines of those pairs whose whole word sets are similar enough."""
-        places = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
-        needed = candidates.select(F.explode(F.array(*places)).alias("place")).select("place.*").distinct().checkpoint()
+        ends = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
+        needed = candidates.select(F.explode(F.array(*ends)).alias("place")).select("place.*").distinct().checkpoint()
         if needed.count() <= BROADCAST_LINES:
             needed = F.broadcast(needed)
         whole = lines_of(named).join(needed, ["doc_id", "line_no"], "left_semi").select(
@@ -102,12 +104,15 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
                 .where(similar_enough(F.col("both"), F.col("sizes"), percent))
                 .select(F.col("doc_id_b").alias("doc_id"), F.col("line_no_b").alias("line_no")).distinct().checkpoint())
 
-    # One match is enough to remove a line, so its earliest candidate goes first, and the others only if that fails.
-    earliest = pairs.groupBy("doc_id_b", "line_no_b").agg(F.min(F.struct("doc_id_a", "line_no_a")).alias("early"))
-    matched = confirmed(earliest.select("early.*", "doc_id_b", "line_no_b"))
-    open_pairs = pairs.join(matched.select(F.col("doc_id").alias("doc_id_b"), F.col("line_no").alias("line_no_b")),
-                            ["doc_id_b", "line_no_b"], "left_anti")
-    later = matched.union(confirmed(open_pairs))
+    # One match is enough to remove a line.  So each line first meets only the earliest line with each of its first words,
+    # and of these the one that shares most; only lines that stay are compared with all earlier ones.
+    heads = early.groupBy("word").agg(F.min(F.struct("doc_id_a", "line_no_a", "n_a", "marks_a", "at_a")).alias("head")).select("word", "head.*")
+    nearest = (candidates_of(heads, late).groupBy("doc_id_b", "line_no_b")
+               .agg(F.max_by(F.struct("doc_id_a", "line_no_a"), "shared").alias("head")))
+    matched = confirmed(nearest.select("head.*", "doc_id_b", "line_no_b").checkpoint())
+    unmatched = late.join(matched.toDF("doc_id_b", "line_no_b"), ["doc_id_b", "line_no_b"], "left_anti")
+    others = candidates_of(early, unmatched).where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED))
+    later = matched.union(confirmed(others.select(*places).checkpoint()))
     stay = (firsts.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_stay")))
 
