@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricescope.session import work_folder
+
 #: Words are counted by hash in this many slots; the counts only order the words.
 SLOTS = 1 << 16
 #: Up to this many lines' places (some 60 MB) are sent to all tasks to pick lines; more are joined by a shuffle.
@@ -73,8 +75,10 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
                              F.slice("words", 1, first_words).alias("prefix")).alias("line")))
     firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*").checkpoint()
 
-    entries = firsts.select("doc_id", "line_no", "n", "marks", F.posexplode("prefix").alias("at", "word"))
-    early, late = (entries.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "line_no", "n", "marks", "at")]) for side in "ab")
+    def entries(lines: DataFrame, side: str) -> DataFrame:
+        found = lines.select("doc_id", "line_no", "n", "marks", F.posexplode("prefix").alias("at", "word"))
+        return found.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "line_no", "n", "marks", "at")])
+
     places = ["doc_id_a", "line_no_a", "doc_id_b", "line_no_b"]
 
     def candidates_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -106,12 +110,14 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
 
     # One match is enough to remove a line.  So each line first meets only the earliest line with each of its first words,
     # and of these the one that shares most; only lines that stay are compared with all earlier ones.
-    heads = early.groupBy("word").agg(F.min(F.struct("doc_id_a", "line_no_a", "n_a", "marks_a", "at_a")).alias("head")).select("word", "head.*")
-    nearest = (candidates_of(heads, late).groupBy("doc_id_b", "line_no_b")
+    heads = entries(firsts, "a").groupBy("word").agg(F.min(F.struct("doc_id_a", "line_no_a", "n_a", "marks_a", "at_a")).alias("head"))
+    folder = work_folder(documents.sparkSession, "line-heads")  # a table knows its size, so a small one needs no shuffle of all lines
+    heads.select("word", "head.*").write.parquet(folder)
+    nearest = (candidates_of(documents.sparkSession.read.parquet(folder), entries(firsts, "b")).groupBy("doc_id_b", "line_no_b")
                .agg(F.max_by(F.struct("doc_id_a", "line_no_a"), "shared").alias("head")))
     matched = confirmed(nearest.select("head.*", "doc_id_b", "line_no_b").checkpoint())
-    unmatched = late.join(matched.toDF("doc_id_b", "line_no_b"), ["doc_id_b", "line_no_b"], "left_anti")
-    others = candidates_of(early, unmatched).where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED))
+    unmatched = firsts.join(matched, ["doc_id", "line_no"], "left_anti")
+    others = candidates_of(entries(firsts, "a"), entries(unmatched, "b")).where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED))
     later = matched.union(confirmed(others.select(*places).checkpoint()))
     stay = (firsts.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_stay")))
