@@ -66,59 +66,68 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
     named = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     levels = rarity(named)
     n = F.size("words")
-    first_words = (n * (100 - percent) / 100).cast("int") + F.when(n >= LONG_SET, LONG_SHARED).otherwise(1)
+    spare = F.when(n >= LONG_SET, LONG_SHARED).otherwise(1)
+    # Two similar sets share one of these words each; the smaller of the two needs only half as many.
+    first_words = (n * (100 - percent) / 100).cast("int") + spare
+    as_smaller = (n * (100 - percent) / (100 + percent)).cast("int") + spare
     marks = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
         F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
     sets = (lines_of(named).select("doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).where(n >= least_words)
             .select(F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
-                    F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"),
+                    F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"), as_smaller.alias("short"),
                              F.slice("words", 1, first_words).alias("prefix")).alias("line")))
-    firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*").checkpoint()
+    firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*", F.lit(False).alias("gone")).checkpoint()
 
-    def entries(lines: DataFrame, side: str) -> DataFrame:
-        found = lines.select("doc_id", "line_no", "n", "marks", F.posexplode("prefix").alias("at", "word"))
-        return found.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "line_no", "n", "marks", "at")])
+    facts = ["doc_id", "line_no", "n", "marks", "gone", "at"]
+    folder = work_folder(documents.sparkSession, "line-heads")
 
-    places = ["doc_id_a", "line_no_a", "doc_id_b", "line_no_b"]
+    def entries(lines: DataFrame, side: str, words: str = "prefix") -> DataFrame:
+        found = lines.select("doc_id", "line_no", "n", "marks", "gone", F.posexplode(F.expr(words)).alias("at", "word"))
+        return found.select("word", *[F.col(c).alias(f"{c}_{side}") for c in facts])
 
-    def candidates_of(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        """Pairs of lines that share first words and may be similar enough, with the number of words they share there."""
+    def candidates_of(some: DataFrame, others: DataFrame, condition: str) -> DataFrame:
+        """Pairs of lines that share first words and may be similar enough, earlier line first."""
         sizes = F.col("n_a") + F.col("n_b")
         at_most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-        return (earlier.join(later, "word")
-                .where("doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b)")
+        places = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
+        return (some.join(others, "word")
+                .where(condition)
                 .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
                 .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
                 .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
-                .groupBy(*places).agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("least")))
+                .groupBy(F.least(*places).alias("early"), F.greatest(*places).alias("late"))
+                .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("least")))
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         """The later lines of those pairs whose whole word sets are similar enough."""
-        ends = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
-        needed = candidates.select(F.explode(F.array(*ends)).alias("place")).select("place.*").distinct().checkpoint()
+        needed = candidates.select(F.explode(F.array("early", "late")).alias("place")).select("place.*").distinct().checkpoint()
         if needed.count() <= BROADCAST_LINES:
             needed = F.broadcast(needed)
         whole = lines_of(named).join(needed, ["doc_id", "line_no"], "left_semi").select(
             "doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).checkpoint()
-        for side in "ab":
-            candidates = candidates.join(whole.select(*[F.col(c).alias(f"{c}_{side}") for c in whole.columns]),
-                                         [f"doc_id_{side}", f"line_no_{side}"])
-        return (candidates.select("doc_id_b", "line_no_b", F.size(F.array_intersect("words_a", "words_b")).alias("both"),
-                                  (F.size("words_a") + F.size("words_b")).alias("sizes"))
+        for end in ("early", "late"):
+            candidates = candidates.join(whole.select(F.struct("doc_id", "line_no").alias(end), F.col("words").alias(f"{end}_words")), end)
+        return (candidates.select("late.*", F.size(F.array_intersect("early_words", "late_words")).alias("both"),
+                                  (F.size("early_words") + F.size("late_words")).alias("sizes"))
                 .where(similar_enough(F.col("both"), F.col("sizes"), percent))
-                .select(F.col("doc_id_b").alias("doc_id"), F.col("line_no_b").alias("line_no")).distinct().checkpoint())
+                .select("doc_id", "line_no").distinct().checkpoint())
 
     # One match is enough to remove a line.  So each line first meets only the earliest line with each of its first words,
-    # and of these the one that shares most; only lines that stay are compared with all earlier ones.
-    heads = entries(firsts, "a").groupBy("word").agg(F.min(F.struct("doc_id_a", "line_no_a", "n_a", "marks_a", "at_a")).alias("head"))
-    folder = work_folder(documents.sparkSession, "line-heads")  # a table knows its size, so a small one needs no shuffle of all lines
-    heads.select("word", "head.*").write.parquet(folder)
-    nearest = (candidates_of(documents.sparkSession.read.parquet(folder), entries(firsts, "b")).groupBy("doc_id_b", "line_no_b")
-               .agg(F.max_by(F.struct("doc_id_a", "line_no_a"), "shared").alias("head")))
-    matched = confirmed(nearest.select("head.*", "doc_id_b", "line_no_b").checkpoint())
-    unmatched = firsts.join(matched, ["doc_id", "line_no"], "left_anti")
-    others = candidates_of(entries(firsts, "a"), entries(unmatched, "b")).where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED))
-    later = matched.union(confirmed(others.select(*places).checkpoint()))
+    # and of these the one that shares most; pairs of which the later line is gone by then are not looked at again.
+    heads = (entries(firsts, "a", "slice(prefix, 1, short)").groupBy("word")
+             .agg(F.min(F.struct(*[f"{c}_a" for c in facts])).alias("head"), F.count("*").alias("lines")).where("lines > 1"))
+    heads.select("word", "head.*").write.parquet(folder)  # a table knows its size, so a small one needs no shuffle of all lines
+    nearest = (candidates_of(documents.sparkSession.read.parquet(folder), entries(firsts, "b", "slice(prefix, 1, short)"),
+                             "doc_id_a <> doc_id_b or line_no_a <> line_no_b")
+               .groupBy("late").agg(F.max_by("early", "shared").alias("early")))
+    matched = confirmed(nearest.checkpoint())
+    marked = (firsts.drop("gone").join(matched.withColumn("gone", F.lit(True)), ["doc_id", "line_no"], "left")
+              .withColumn("gone", F.coalesce("gone", F.lit(False))))
+    a_first = "(doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b))"
+    smaller, larger = entries(marked, "a", "slice(prefix, 1, short)"), entries(marked, "b")
+    others = (candidates_of(smaller, larger, f"(n_a < n_b or (n_a = n_b and {a_first})) and not if({a_first}, gone_b, gone_a)")
+              .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)))
+    later = matched.union(confirmed(others.select("early", "late").checkpoint()))
     stay = (firsts.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_stay")))
 
