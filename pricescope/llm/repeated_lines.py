@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricescope.session import work_folder
-
 #: Words are counted by hash in this many slots; the counts only order the words.
 SLOTS = 1 << 16
 #: Up to this many lines' places (some 60 MB) are sent to all tasks to pick lines; more are joined by a shuffle.
@@ -76,27 +74,24 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
             .select(F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
                     F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"), as_smaller.alias("short"),
                              F.slice("words", 1, first_words).alias("prefix")).alias("line")))
-    firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*", F.lit(False).alias("gone")).checkpoint()
-
-    facts = ["doc_id", "line_no", "n", "marks", "gone", "at"]
-    folder = work_folder(documents.sparkSession, "line-heads")
-
-    def entries(lines: DataFrame, side: str, words: str = "prefix") -> DataFrame:
-        found = lines.select("doc_id", "line_no", "n", "marks", "gone", F.posexplode(F.expr(words)).alias("at", "word"))
-        return found.select("word", *[F.col(c).alias(f"{c}_{side}") for c in facts])
-
-    def candidates_of(some: DataFrame, others: DataFrame, condition: str) -> DataFrame:
-        """Pairs of lines that share first words and may be similar enough, earlier line first."""
-        sizes = F.col("n_a") + F.col("n_b")
-        at_most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-        places = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
-        return (some.join(others, "word")
-                .where(condition)
-                .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
-                .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
-                .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
-                .groupBy(F.least(*places).alias("early"), F.greatest(*places).alias("late"))
-                .agg(F.count("*").alias("shared"), F.min(F.least("n_a", "n_b")).alias("least")))
+    firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*").checkpoint()
+
+    def entries(words: str, side: str) -> DataFrame:
+        found = firsts.select("doc_id", "line_no", "n", "marks", F.posexplode(F.expr(words)).alias("at", "word"))
+        return found.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "line_no", "n", "marks", "at")])
+
+    smaller, larger = entries("slice(prefix, 1, short)", "a"), entries("prefix", "b")
+    sizes = F.col("n_a") + F.col("n_b")
+    at_most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    places = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
+    pairs = (smaller.join(larger, "word")
+             .where("n_a < n_b or (n_a = n_b and (doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b)))")
+             .where(f"100 * n_a >= {percent} * n_b")
+             .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
+             .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
+             .groupBy(F.least(*places).alias("early"), F.greatest(*places).alias("late"))
+             .agg(F.count("*").alias("shared"), F.min("n_a").alias("least"))
+             .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)).select("early", "late").checkpoint())
 
     def confirmed(candidates: DataFrame) -> DataFrame:
         """The later lines of those pairs whose whole word sets are similar enough."""
@@ -112,22 +107,10 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
                 .where(similar_enough(F.col("both"), F.col("sizes"), percent))
                 .select("doc_id", "line_no").distinct().checkpoint())
 
-    # One match is enough to remove a line.  So each line first meets only the earliest line with each of its first words,
-    # and of these the one that shares most; pairs of which the later line is gone by then are not looked at again.
-    heads = (entries(firsts, "a", "slice(prefix, 1, short)").groupBy("word")
-             .agg(F.min(F.struct(*[f"{c}_a" for c in facts])).alias("head"), F.count("*").alias("lines")).where("lines > 1"))
-    heads.select("word", "head.*").write.parquet(folder)  # a table knows its size, so a small one needs no shuffle of all lines
-    nearest = (candidates_of(documents.sparkSession.read.parquet(folder), entries(firsts, "b", "slice(prefix, 1, short)"),
-                             "doc_id_a <> doc_id_b or line_no_a <> line_no_b")
-               .groupBy("late").agg(F.max_by("early", "shared").alias("early")))
-    matched = confirmed(nearest.checkpoint())
-    marked = (firsts.drop("gone").join(matched.withColumn("gone", F.lit(True)), ["doc_id", "line_no"], "left")
-              .withColumn("gone", F.coalesce("gone", F.lit(False))))
-    a_first = "(doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b))"
-    smaller, larger = entries(marked, "a", "slice(prefix, 1, short)"), entries(marked, "b")
-    others = (candidates_of(smaller, larger, f"(n_a < n_b or (n_a = n_b and {a_first})) and not if({a_first}, gone_b, gone_a)")
-              .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)))
-    later = matched.union(confirmed(others.select("early", "late").checkpoint()))
+    # One match is enough to remove a line, so its earliest candidate goes first, and the others only if that fails.
+    matched = confirmed(pairs.groupBy("late").agg(F.min("early").alias("early")))
+    open_pairs = pairs.join(matched.select(F.struct("doc_id", "line_no").alias("late")), "late", "left_anti")
+    later = matched.union(confirmed(open_pairs))
     stay = (firsts.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_stay")))
 
