@@ -1,10 +1,9 @@
 """Own prices of other products on a focal product's sales days.
 
-The focal side is small (a few products, one row per day each), so it is
-broadcast after its row count has been checked; the all-products daily side
-then streams through a broadcast hash join with no shuffle on the date,
-which has few distinct values and would otherwise skew.  Above the limit the
-plan falls back to a shuffled join.
+Dates have few distinct values, so a join on the date alone would put very
+many products' rows into each task.  The other products are therefore spread
+over buckets, and the focal side, a few products with one row per day each,
+is repeated once per bucket.
 """
 
 from __future__ import annotations
@@ -17,13 +16,8 @@ from pyspark.sql import functions as F
 from pricescope import CATALOGUE
 from pricescope.operators.sales import daily_totals, unit_price, with_calendar
 
-BROADCAST_ROW_LIMIT = 2_000_000
-"""Largest row count a side may have to be broadcast to every executor."""
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only when its counted size is within limit."""
-    return F.broadcast(df) if df.count() <= limit else df
+BUCKETS = 32
+"""Buckets of other products per date."""
 
 
 def daily_prices(order_lines: DataFrame) -> DataFrame:
@@ -36,10 +30,10 @@ def cross_product_prices(order_lines: DataFrame, focal: Sequence[str] = ("P1",))
     the focal product itself included."""
     daily = daily_prices(order_lines)
     focal_rows = daily.where(F.col("prod_id").isin(list(focal))).select(
-        "prod_id", "date_order", "qty_order", "price")
+        "prod_id", "date_order", "qty_order", "price", F.explode(F.sequence(F.lit(0), F.lit(BUCKETS - 1))).alias("_bucket"))
     others = daily.select(F.col("prod_id").alias("other_prod_id"), "date_order",
-                          F.col("price").alias("other_price"))
-    joined = others.join(broadcast_if_small(focal_rows), "date_order")
+                          F.col("price").alias("other_price"), F.pmod(F.hash("prod_id"), F.lit(BUCKETS)).alias("_bucket"))
+    joined = others.join(focal_rows, ["date_order", "_bucket"])
     return joined.select("prod_id", "date_order", "qty_order", "price", "other_prod_id", "other_price")
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
+from pyspark.sql.window import Window
 
 
 def _error():
@@ -38,11 +38,13 @@ def linear_predictions(split_rows: DataFrame) -> DataFrame:
     row with ``Y_test`` (the units sold) and ``Y_pred`` (slope times price),
     beside every input column.
     """
-    coefs = price_coefficients(split_rows.where("is_train")).select("prod_id", "coef")
-    holdout = split_rows.where(~F.col("is_train"))
-    scored = holdout.join(coefs, "prod_id", "left")
-    return scored.withColumns({"Y_test": F.col("qty_order"),
-                               "Y_pred": F.col("coef") * F.col("price")}).drop("coef", "is_train")
+    of_product = Window.partitionBy("prod_id")
+    price = F.when(F.col("is_train"), F.col("price"))
+    sxx, sxy = F.sum(price * price).over(of_product), F.sum(price * F.col("qty_order")).over(of_product)
+    sums = split_rows.withColumns({"_sxx": sxx, "_sxy": sxy}).where(~F.col("is_train"))
+    slope = F.when(F.col("_sxx") != 0, F.col("_sxy") / F.col("_sxx"))
+    return sums.withColumns({"Y_test": F.col("qty_order"),
+                             "Y_pred": slope * F.col("price")}).drop("_sxx", "_sxy", "is_train")
 
 
 def holdout_metrics(predictions: DataFrame) -> DataFrame:
@@ -55,6 +57,12 @@ def holdout_metrics(predictions: DataFrame) -> DataFrame:
         F.avg(F.when(scored, _error() * _error())).alias("mse"))
 
 
+def error_report(predictions: DataFrame) -> DataFrame:
+    """Per product: hold-out MAE and MSE as text with 4 decimals, in product order."""
+    return holdout_metrics(predictions).select(
+        "prod_id", *[F.format_string("%.4f", error).alias(error) for error in ("mae", "mse")]).orderBy("prod_id")
+
+
 def comparison_metrics(predictions: DataFrame) -> DataFrame:
     """Per product and model: hold-out count, MAE, MSE and R2 (1 - squared
     error sum over squared deviation sum from the hold-out mean)."""

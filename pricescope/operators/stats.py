@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pricescope.session import work_root
+
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 KERNEL_REACH = 39.0
 """Standardised distance beyond which the normal density underflows to 0.0."""
@@ -75,8 +77,17 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], value: str,
     map-side, so a hot group is split across tasks); only the distinct
     values of a group are then ranked, as a streaming running sum.
     """
+    return quantiles_of_counts(value_counts(values, keys, value), keys, probs)
+
+
+def value_counts(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's distinct values ``_v`` and how often they occur, ``_cnt``."""
     clean = values.where(F.col(value).isNotNull())
-    counts = clean.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    return clean.groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``exact_quantiles`` of values already counted by ``value_counts``."""
     ordered = Window.partitionBy(*keys).orderBy("_v")
     ranked = counts.withColumns({
         "_upto": F.sum("_cnt").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -141,21 +152,18 @@ def _density_from(weighted: DataFrame, stats: DataFrame, keys: Sequence[str], po
                     F.coalesce(F.col("density"), F.lit(0.0)).alias("density"), "bandwidth"))
 
 
-def _density_stats(values: DataFrame, keys: Sequence[str], value: str, range_keys: Sequence[str],
-                   quartiles: DataFrame | None) -> DataFrame:
-    """Per group: count, standard deviation, quartiles (exact ``percentile``
-    unless ``quartiles`` is given), the grid's range over ``range_keys`` and
-    the bandwidth.  One aggregation pass over the values."""
+def _density_stats(values: DataFrame, keys: Sequence[str], value: str, range_keys: Sequence[str]) -> DataFrame:
+    """Per group: count, standard deviation, exact quartiles, the grid's range
+    and the bandwidth.  One aggregation pass over the values."""
     v = F.col(value)
-    aggs = [F.count(F.lit(1)).alias("_n"), F.stddev_samp(v).alias("_sd"), F.first(v).alias("_any"),
-            F.min(v).alias("_min"), F.max(v).alias("_max")]
-    if quartiles is None:
-        aggs.append(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_qq"))
-    spread = values.groupBy(*keys).agg(*aggs)
-    if quartiles is None:
-        spread = spread.withColumns({"_q1": F.col("_qq")[0], "_q3": F.col("_qq")[1]}).drop("_qq")
-    else:
-        spread = spread.join(quartiles, list(keys))
+    spread = values.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.stddev_samp(v).alias("_sd"), F.first(v).alias("_any"), F.min(v).alias("_min"),
+        F.max(v).alias("_max"), F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("_qq"))
+    return _grid_stats(spread.withColumns({"_q1": F.col("_qq")[0], "_q3": F.col("_qq")[1]}).drop("_qq"), range_keys)
+
+
+def _grid_stats(spread: DataFrame, range_keys: Sequence[str]) -> DataFrame:
+    """Adds the grid's range over ``range_keys`` and the bandwidth to groups of two values or more."""
     span = spread.groupBy(*range_keys).agg(F.min("_min").alias("_lo"), F.max("_max").alias("_hi"))
     stats = spread.where(F.col("_n") >= 2).join(span, list(range_keys))
     iqr = F.col("_q3") - F.col("_q1")
@@ -173,7 +181,7 @@ def kernel_density(values: DataFrame, keys: Sequence[str], value: str, range_key
     exact and shrinks the work where prices repeat.
     """
     clean = values.where(F.col(value).isNotNull())
-    stats = _density_stats(clean, keys, value, range_keys, None)
+    stats = _density_stats(clean, keys, value, range_keys)
     centres = clean.groupBy(*keys, F.col(value).alias("_c")).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     return _density_from(centres, stats, keys, points)
 
@@ -188,15 +196,22 @@ def binned_kernel_density(values: DataFrame, keys: Sequence[str], value: str, ra
     Using the bin mean cancels the first-order error, leaving an error of
     order (bin width / bandwidth)^2 relative to the peak.
     """
-    clean = values.where(F.col(value).isNotNull())
-    quartiles = exact_quantiles(clean, keys, value, [0.25, 0.75]).select(
+    work_root(values.sparkSession)
+    counts = value_counts(values, keys, value).checkpoint()  # the values are read once; all else comes from their counts
+    quartiles = quantiles_of_counts(counts, keys, [0.25, 0.75]).select(
         *keys, F.col("q_0").alias("_q1"), F.col("q_1").alias("_q3"))
-    stats = _density_stats(clean, keys, value, range_keys, quartiles)
+    group = Window.partitionBy(*keys)
+    off = F.col("_v") - F.sum(F.col("_v") * F.col("_cnt")).over(group) / F.sum("_cnt").over(group)
+    n = F.sum("_cnt")
+    spread = counts.withColumn("_off", off).groupBy(*keys).agg(
+        n.alias("_n"), F.when(n > 1, F.sqrt(F.sum(F.col("_off") * F.col("_off") * F.col("_cnt")) / (n - 1))).alias("_sd"),
+        F.first("_v").alias("_any"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    stats = _grid_stats(spread.join(quartiles, list(keys)), range_keys)
     width = F.col("bandwidth") / bins_per_bandwidth
-    binned = (clean.join(stats.select(*keys, "_lo", "bandwidth"), list(keys))
-              .withColumn("_bin", F.floor((F.col(value) - F.col("_lo")) / width))
-              .groupBy(*keys, "_bin").agg(F.count(F.lit(1)).cast("double").alias("_w"),
-                                          F.avg(value).alias("_c")))
+    weight = F.sum("_cnt").cast("double")
+    binned = (counts.join(stats.select(*keys, "_lo", "bandwidth"), list(keys))
+              .withColumn("_bin", F.floor((F.col("_v") - F.col("_lo")) / width))
+              .groupBy(*keys, "_bin").agg(weight.alias("_w"), (F.sum(F.col("_v") * F.col("_cnt")) / weight).alias("_c")))
     return _density_from(binned.drop("_bin"), stats, keys, points)
 
 

@@ -78,9 +78,12 @@ def gbt_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*holdout.columns, F.col("qty_order").alias("Y_test"), F.col("_boosted").alias("Y_pred"))
 
 
-def gbt_demand_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Hold-out rows scored by each product's tuned boosted-tree model."""
-    return gbt_holdout_rows(spark, folder).select("prod_id", "date_order", "price", "Y_test", "Y_pred")
+def gbt_demand_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Hold-out rows scored by each product's tuned boosted-tree model, after writing its result files."""
+    from pricescope.plans.linear_model import write_model_run
+    from pricescope.session import work_folder
+    rows = write_model_run(gbt_holdout_rows(spark, folder), "GBR", output or work_folder(spark, "boosted-model"))
+    return rows.select("prod_id", "date_order", "price", "Y_test", "Y_pred")
 
 
 def gbt_grid_search(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,8 @@ received_at, line)``.  A line is a header, a blank line, a data row or a
 malformed line.  Splitting, trimming, unquoting and validation are all
 built-in string expressions, so parsing is one pass inside whole-stage code
 generation.  A file listed twice yields each ``(file_name, line_no)`` twice
-with identical content; ``dedupe_lines`` keeps one, as a shuffle keyed by
-file and line number (files are small, so no key is hot).
+with identical content.  Lines are filtered before such copies are removed,
+so only the rows and columns that a job returns are shuffled.
 """
 
 from __future__ import annotations
@@ -113,24 +113,24 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
 
 def parse_orders(lines: DataFrame) -> DataFrame:
     """Typed order rows with file and line provenance (data lines only)."""
-    rows = classify_lines(dedupe_lines(lines), ORDER_FEED).where(F.col("kind") == "data")
+    rows = classify_lines(lines, ORDER_FEED).where(F.col("kind") == "data")
     return rows.select("file_name", "line_no", "received_at", "prod_id", "date_order",
-                       "qty_order", "revenue")
+                       "qty_order", "revenue").distinct()
 
 
 def parse_quotes(lines: DataFrame) -> DataFrame:
     """Typed competitor quotes with file and line provenance (data lines only)."""
-    rows = classify_lines(dedupe_lines(lines), QUOTE_FEED).where(F.col("kind") == "data")
+    rows = classify_lines(lines, QUOTE_FEED).where(F.col("kind") == "data")
     return rows.select("file_name", "line_no", "received_at", "prod_id",
                        F.col("date_order").alias("date_extraction"), "date_order", "competitor",
-                       "competitor_price", "pay_type")
+                       "competitor_price", "pay_type").distinct()
 
 
 def malformed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     """Quarantine rows: every malformed line once, with the first broken rule."""
-    rows = classify_lines(dedupe_lines(lines), layout).where(F.col("kind") == "malformed")
+    rows = classify_lines(lines, layout).where(F.col("kind") == "malformed")
     return rows.select(F.lit(layout.name).alias("feed"), "file_name", "line_no", "received_at",
-                       "line", "reason")
+                       "line", "reason").distinct()
 
 
 def validation_report(order_lines: DataFrame, quote_lines: DataFrame) -> DataFrame:

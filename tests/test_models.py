@@ -92,6 +92,20 @@ def test_export_writes_one_file_per_product_and_model(spark, small, run, tmp_pat
     assert header[:2] == ["prod_id", "date_order"] and header[-2:] == ["Y_test", "Y_pred"]
 
 
+@pytest.mark.parametrize("job", [linear_model.linear_demand_model, boosted_model.gbt_demand_model])
+def test_a_model_run_writes_files_and_errors(spark, small, run, tmp_path, job):
+    rows = job(spark, small, str(tmp_path / "run")).toPandas()
+    files = list((tmp_path / "run" / "files").rglob("*.csv"))
+    assert len(files) == rows.prod_id.nunique()
+    assert sum(len(f.read_text().splitlines()) - 1 for f in files) == len(rows)
+    errors = {r.prod_id: r for r in spark.read.option("header", True).csv(str(tmp_path / "run" / "errors")).collect()}
+    for prod, part in rows.groupby("prod_id"):
+        miss = part.Y_test - part.Y_pred
+        assert float(errors[prod].mae) == pytest.approx(miss.abs().mean(), abs=6e-5)
+        assert float(errors[prod].mse) == pytest.approx((miss ** 2).mean(), abs=6e-5)
+        assert len(errors[prod].mae.split(".")[1]) == 4
+
+
 def test_exploration_report_lists_every_chart(spark, small, run, tmp_path):
     from pricescope.plans import exploration
     report = {r.chart: r for r in exploration.write_exploration_report(spark, small, str(tmp_path / "r")).collect()}

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from pricescope.plans import exploration, features, linear_model, tables
+from pricescope.plans import exploration, features, linear_model, load, tables
 
 
 def plan_of(df) -> str:
@@ -20,7 +20,7 @@ JOBS = {
     "most_quoted": tables.most_quoted,
     "prepare_features": features.prepare_features,
     "model_feature_table": features.model_feature_table,
-    "linear_demand_model": linear_model.linear_demand_model,
+    "linear_holdout_rows": linear_model.linear_holdout_rows,
     "competitor_price_boxplot": exploration.competitor_price_boxplot,
     "competitor_price_density": exploration.competitor_price_density,
     "demand_curve": exploration.demand_curve,
@@ -42,9 +42,21 @@ def test_master_table_is_one_shuffle_with_pushed_filter(spark, small):
     assert "EqualTo(pay_type,2)" in plan
 
 
-def test_cross_product_prices_broadcasts_the_focal_side(spark, small):
+def test_cross_product_prices_spreads_each_date(spark, small):
     plan = plan_of(features.cross_product_prices(spark, small))
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    join = next(line for line in plan.splitlines() if "Join [" in line)
+    assert "date_order" in join and "_bucket" in join
+
+
+def test_linear_model_reads_each_table_once(spark, small):
+    assert plan_of(linear_model.linear_holdout_rows(spark, small)).count("FileScan") == 2
+
+
+def test_feed_parsing_needs_no_sort_and_reports_only_malformed_lines(spark, small):
+    for job in (load.order_feed_parse, load.quote_feed_parse, load.feed_validation_report):
+        assert "Sort" not in plan_of(job(spark, small))
+    shuffled = plan_of(load.feed_validation_report(spark, small)).split("Exchange hashpartitioning")[1:]
+    assert len(shuffled) == 2 and all("Filter" in below for below in shuffled)
 
 
 def test_windows_are_partitioned_by_product(spark, small):
