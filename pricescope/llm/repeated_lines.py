@@ -4,6 +4,10 @@ A line is its set of distinct words.  The exact set-similarity join orders
 words by rarity, so two similar lines must share one of their first, rarest
 words; word positions, set sizes and a bitmap of the words rule out most of
 the pairs that do, and the rest compare whole sets.
+
+One match is enough to remove a line.  So each line first meets only the
+earlier line whose bitmap is most like its own, and only the lines that this
+leaves open meet all their candidates.
 """
 
 from __future__ import annotations
@@ -15,19 +19,26 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 16
 #: Up to this many lines' places (some 60 MB) are sent to all tasks to pick lines; more are joined by a shuffle.
 BROADCAST_LINES = 1_000_000
+#: Up to this many first words (some 60 MB) are sent to all tasks to find candidates; more are joined by a shuffle.
+BROADCAST_WORDS = 1_000_000
+#: Up to this many numbers of staying lines (some 60 MB with their documents) are sent to all tasks.
+BROADCAST_NUMBERS = 4_000_000
 
 #: Two sets of this many words or more must share LONG_SHARED of their first words, so each counts that many more of them.
 LONG_SET, LONG_SHARED = 50, 4
 
 
-def line_words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"[\x20\x09-\x0D]+"), "")
+def split_words(text: Column) -> Column:
+    """The words of a text between ASCII white space, with an empty one for each further space in a row."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.split(text, " ")  # a single character needs no regular expression
 
 
 def rarity(documents: DataFrame) -> Column:
     """An array with a level for each slot of word hashes; words in higher levels are commoner."""
-    words = documents.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-    slots = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).alias("slot")).count().collect()  # at most SLOTS rows
+    words = documents.select(F.explode(split_words(F.col("text"))).alias("word"))
+    slots = words.groupBy(F.pmod(F.xxhash64("word"), F.lit(SLOTS)).cast("int").alias("slot")).count().collect()  # at most SLOTS rows
     levels = ["0"] * SLOTS
     for slot, count in slots:
         levels[slot] = str(min(2 * count.bit_length() + (count >> max(count.bit_length() - 2, 0) & 1), 126))
@@ -36,12 +47,12 @@ def rarity(documents: DataFrame) -> Column:
 
 def word_set(line: Column, levels: Column) -> Column:
     """The line's distinct words as numbers, rarest first: 7 bits of level over 56 bits of hash."""
-    def number(word: Column) -> Column:
-        code = F.xxhash64(word)
+    def number(code: Column) -> Column:
         level = F.get(levels, F.pmod(code, F.lit(SLOTS)).cast("int"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(code, 8))
 
-    return F.sort_array(F.array_distinct(F.transform(line_words(line), number)))
+    codes = F.array_remove(F.array_distinct(F.transform(split_words(line), lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    return F.sort_array(F.transform(codes, number))
 
 
 def similar_enough(both: Column, sizes: Column, percent: int) -> Column:
@@ -64,59 +75,66 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
     named = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     levels = rarity(named)
     n = F.size("words")
-    spare = F.when(n >= LONG_SET, LONG_SHARED).otherwise(1)
-    # Two similar sets share one of these words each; the smaller of the two needs only half as many.
-    first_words = (n * (100 - percent) / 100).cast("int") + spare
-    as_smaller = (n * (100 - percent) / (100 + percent)).cast("int") + spare
+    first_words = (n * (100 - percent) / 100).cast("int") + F.when(n >= LONG_SET, LONG_SHARED).otherwise(1)
     marks = F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseOR(
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(word, F.lit(64)).cast("int"))))
+        F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))))
+    # 31 bits of a word do for finding candidates.
+    prefix = F.transform(F.slice("words", 1, first_words), lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
     sets = (lines_of(named).select("doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).where(n >= least_words)
             .select(F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
-                    F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"), as_smaller.alias("short"),
-                             F.slice("words", 1, first_words).alias("prefix")).alias("line")))
-    firsts = sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*").checkpoint()
-
-    def entries(words: str, side: str) -> DataFrame:
-        found = firsts.select("doc_id", "line_no", "n", "marks", F.posexplode(F.expr(words)).alias("at", "word"))
-        return found.select("word", *[F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "line_no", "n", "marks", "at")])
-
-    smaller, larger = entries("slice(prefix, 1, short)", "a"), entries("prefix", "b")
-    sizes = F.col("n_a") + F.col("n_b")
-    at_most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    places = [F.struct(F.col(f"doc_id_{side}").alias("doc_id"), F.col(f"line_no_{side}").alias("line_no")) for side in "ab"]
-    pairs = (smaller.join(larger, "word")
-             .where("n_a < n_b or (n_a = n_b and (doc_id_a < doc_id_b or (doc_id_a = doc_id_b and line_no_a < line_no_b)))")
-             .where(f"100 * n_a >= {percent} * n_b")
-             .where(similar_enough(at_most + F.least("at_a", "at_b"), sizes, percent))
-             .where((100 + percent) * F.bit_count(F.col("marks_a").bitwiseXOR(F.col("marks_b"))) <= (100 - percent) * sizes)
-             .groupBy(F.least(*places).alias("early"), F.greatest(*places).alias("late"))
-             .agg(F.count("*").alias("shared"), F.min("n_a").alias("least"))
-             .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)).select("early", "late").checkpoint())
-
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        """The later lines of those pairs whose whole word sets are similar enough."""
-        needed = candidates.select(F.explode(F.array("early", "late")).alias("place")).select("place.*").distinct().checkpoint()
+                    F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"), prefix.alias("prefix")).alias("line")))
+    # Equal sets count once, at their first line.  The ids follow the order of the lines.
+    firsts = (sets.groupBy("key", "key2").agg(F.min("line").alias("line")).select("line.*").sort("doc_id", "line_no")
+              .withColumn("id", F.monotonically_increasing_id()).checkpoint())
+
+    def entries(lines: DataFrame) -> DataFrame:
+        return lines.select("id", "n", "marks", F.posexplode("prefix").alias("at", "word"))
+
+    def candidates(late: DataFrame, early: DataFrame) -> DataFrame:
+        """Pairs of lines (late, early) at each first word they share, if they can still be similar enough."""
+        a, b = late.alias("a"), early.alias("b")
+        sizes = F.col("a.n") + F.col("b.n")
+        at_most = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + F.least("a.at", "b.at")
+        differ = F.bit_count(F.col("a.marks").bitwiseXOR(F.col("b.marks")))
+        return (a.join(b, F.expr("a.word = b.word and b.id < a.id"))
+                .where(F.expr(f"100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n"))
+                .where(similar_enough(at_most, sizes, percent)).where((100 + percent) * differ <= (100 - percent) * sizes)
+                .select(F.col("a.id").alias("late"), F.col("b.id").alias("early"), F.least("a.n", "b.n").alias("least"),
+                        differ.alias("differ")))
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The later lines (late) of those pairs whose whole word sets are similar enough."""
+        ends = pairs.select(F.explode(F.array("early", "late")).alias("id")).distinct()
+        needed = firsts.select("id", "doc_id", "line_no").join(ends, "id").checkpoint()
         if needed.count() <= BROADCAST_LINES:
             needed = F.broadcast(needed)
-        whole = lines_of(named).join(needed, ["doc_id", "line_no"], "left_semi").select(
-            "doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).checkpoint()
+        whole = lines_of(named).join(needed, ["doc_id", "line_no"]).select(
+            "id", word_set(F.col("line"), levels).alias("words")).checkpoint()
         for end in ("early", "late"):
-            candidates = candidates.join(whole.select(F.struct("doc_id", "line_no").alias(end), F.col("words").alias(f"{end}_words")), end)
-        return (candidates.select("late.*", F.size(F.array_intersect("early_words", "late_words")).alias("both"),
-                                  (F.size("early_words") + F.size("late_words")).alias("sizes"))
-                .where(similar_enough(F.col("both"), F.col("sizes"), percent))
-                .select("doc_id", "line_no").distinct().checkpoint())
-
-    # One match is enough to remove a line, so its earliest candidate goes first, and the others only if that fails.
-    matched = confirmed(pairs.groupBy("late").agg(F.min("early").alias("early")))
-    open_pairs = pairs.join(matched.select(F.struct("doc_id", "line_no").alias("late")), "late", "left_anti")
-    later = matched.union(confirmed(open_pairs))
-    stay = (firsts.select("doc_id", "line_no").join(later, ["doc_id", "line_no"], "left_anti")
+            pairs = pairs.join(whole.select(F.col("id").alias(end), F.col("words").alias(f"{end}_words")), end)
+        both, sizes = F.size(F.array_intersect("early_words", "late_words")), F.size("early_words") + F.size("late_words")
+        return pairs.where(similar_enough(both, sizes, percent)).select("late").distinct().checkpoint()
+
+    # The likeliest earlier line: the fewest bits that differ, over 56 bits of its id.
+    likeliest = F.min(F.shiftleft(F.col("differ").cast("long"), 56).bitwiseOR(F.col("early")))
+    best = (candidates(entries(firsts), entries(firsts)).groupBy("late").agg(likeliest.alias("likeliest"))
+            .select("late", F.col("likeliest").bitwiseAND(F.lit((1 << 56) - 1)).alias("early")).checkpoint())
+    matched = confirmed(best)
+    open_words = entries(firsts.join(best.join(matched, "late", "left_anti").select(F.col("late").alias("id")), "id", "left_semi")).checkpoint()
+    if open_words.count() <= BROADCAST_WORDS:
+        open_words = F.broadcast(open_words)
+    others = (candidates(open_words, entries(firsts)).groupBy("late", "early").agg(F.count("*").alias("shared"), F.min("least").alias("least"))
+              .where((F.col("least") < LONG_SET) | (F.col("shared") >= LONG_SHARED)).select("late", "early")
+              .join(best, ["late", "early"], "left_anti").checkpoint())
+    repeated = matched.union(confirmed(others)).withColumnRenamed("late", "id")
+    stay = (firsts.select("id", "doc_id", "line_no").join(repeated, "id", "left_anti")
             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_set("line_no").alias("_stay")))
+    if firsts.count() <= BROADCAST_NUMBERS:
+        stay = F.broadcast(stay)
 
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, at: F.array_contains(F.coalesce("_stay", F.array().cast("array<int>")), at)
-                    | (F.size(F.array_distinct(line_words(line))) < least_words))
+                    | (F.size(F.array_remove(F.array_distinct(split_words(line)), "")) < least_words))
     decided = documents.join(stay, F.col("doc_id") == F.col("_doc"), "left").withColumn(
         "_kept", F.when(F.col("doc_id").isNotNull() & F.col("text").isNotNull(), kept))
     removed = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("removed_lines")
