@@ -21,6 +21,18 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         assert sorted(slots) == list(range(len(slots)))
     assert sharding.shard_documents(documents.limit(0)).count() == 0
     assert sharding.smallest_cuts([5, 1, 1, 1, 5], 3) == [1, 4, 5]
+    assert len(sharding.smallest_cuts([3, 3, 3, 3], 3)) == 3
+
+
+def test_a_common_text_leaves_the_other_shards_even(spark):
+    texts = [*["common text " * 4] * 1000, *[f"text {i} " * 5 for i in range(2000)]]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    placed = sharding.shard_documents(documents, shards=8).toPandas()
+    common = placed[placed.doc_id < 1000].shard.unique()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert sorted(sizes.index) == list(range(8)) and len(common) == 1
+    others = sizes.drop(common)
+    assert others.max() - others.min() < 0.05 * others.mean()
 
 
 def test_url_rules(spark):
