@@ -35,6 +35,8 @@ BLOCK_TOKENS = 1 << 20
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
           "sequence_tokens long")
 
+#: Strings that the vocabulary holds as one token beside its merged bytes.
+ADDED = {"<|endoftext|>": 50256}
 #: How this vocabulary splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -44,14 +46,14 @@ def vocabulary(folder: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder of ``byte_bpe_50k.tiktoken`` in ``folder``, and for each id whether it ends a sentence.
 
     The ids are those of ``byte_bpe_50k.json``, found several times faster.
-    Strings of special tokens in a text are ordinary text.
+    Encode with all special tokens allowed, as a text may hold those in ``ADDED``.
     """
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    ends = np.zeros(max(ranks.values()) + 1, dtype=bool)
+    ends = np.zeros(max(*ranks.values(), *ADDED.values()) + 1, dtype=bool)
     for word, rank in ranks.items():
         ends[rank] = word.endswith((b".", b"!", b"?")) or b"\n" in word
-    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), ends
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED), ends
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, limit: int) -> list[int]:
@@ -148,7 +150,8 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str, end_id: int = 1,
         for batch in batches:
             for part in tokens.slices(batch):
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    packer.add(doc_id, np.array([*encoder.encode_ordinary(text or ""), end_id], dtype="<u4"))
+                    ids = encoder.encode(text or "", allowed_special="all")
+                    packer.add(doc_id, np.array([*ids, end_id], dtype="<u4"))
                     if packer.tokens >= BLOCK_TOKENS:
                         yield batch_of(packer.pack(last=False))
         yield batch_of(packer.pack(last=True))

@@ -73,8 +73,7 @@ def test_language_of_unseen_documents(spark, small):
 def test_packed_pieces_restore_every_document(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    texts = [*ODD[:8], "word. " * 9000, "<|endoftext|>"]
+    texts = [*ODD[:8], "word. " * 9000, "<|endoftext|>", "One.  <|endoftext|> two<|endoftext|><|endoftext"]
     pieces = packing.pack_documents(_documents(spark, texts), folder).toPandas()
     for i, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
