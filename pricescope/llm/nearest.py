@@ -28,15 +28,20 @@ STEP, SURENESS = 16, 2.1
 
 
 def fit_lists(sample: np.ndarray, lists: int, k: int, recall: float) -> tuple[np.ndarray, int]:
-    """Centroids, and how many lists find a share ``recall`` of the k nearest on the sample itself."""
+    """Centroids, and how many lists find a share ``recall`` of the k nearest on the sample itself.
+
+    Equal vectors give one centroid at most, and centroids without a vector are
+    left out, so there can be fewer than ``lists``.
+    """
     draw = np.random.default_rng(3)
-    centroids = sample[draw.permutation(len(sample))[:lists]].copy()
+    centroids = draw.permutation(np.unique(sample, axis=0))[:lists]
     for _ in range(8):
         own = assign(sample, centroids)
         for c in range(len(centroids)):
             if (own == c).any():
                 centroids[c] = sample[own == c].mean(axis=0)
-    own = assign(sample, centroids)
+    filled, own = np.unique(assign(sample, centroids), return_inverse=True)
+    centroids = centroids[filled]
     queries = draw.permutation(len(sample))[:300]
     products = sample[queries] @ sample.T
     products[np.arange(len(queries)), queries] = -np.inf
@@ -50,17 +55,31 @@ def assign(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argmin((centroids ** 2).sum(axis=1) - 2 * vectors @ centroids.T, axis=1)
 
 
+def choose_lists(queries: np.ndarray, centroids: np.ndarray, held: np.ndarray, probes: int, k: int) -> list[np.ndarray]:
+    """The lists each query searches: its ``probes`` nearest, and further ones until they hold more than ``k`` vectors.
+
+    ``held`` is the number of vectors in each list; empty lists are passed over.
+    """
+    filled = np.flatnonzero(held)
+    order = filled[np.argsort(-(queries @ centroids[filled].T), axis=1)]
+    before = np.cumsum(held[order], axis=1) - held[order]
+    wanted = (np.arange(len(filled)) < probes) | (before <= k)
+    return [lists[chosen].astype(np.int32) for lists, chosen in zip(order, wanted)]
+
+
 def scan(query: np.ndarray, turned: np.ndarray, columns: np.ndarray, k: int) -> np.ndarray:
     """Rows of a block that may be among the ``k`` nearest to a rotated query.
 
     ``turned`` is the rotated query and ``columns`` holds a rotated dimension
-    per row.  The first vectors set the distance to beat.
+    per row.  The first vectors set the distance to beat, and the ``k`` nearest
+    of them always stay, so that a block never yields fewer if it has them.
     """
     size = len(turned)
     first = ((columns[:, :4 * k] - turned[:, None]) ** 2).sum(axis=0)
     if columns.shape[1] <= 4 * k:
         return np.arange(columns.shape[1])
-    limit = np.partition(first, k - 1)[k - 1]
+    nearest = np.argpartition(first, k - 1)[:k]
+    limit = first[nearest].max()
     alive, partial = np.arange(columns.shape[1]), np.zeros(columns.shape[1])
     for start in range(0, size, STEP):
         end = min(start + STEP, size)
@@ -68,7 +87,7 @@ def scan(query: np.ndarray, turned: np.ndarray, columns: np.ndarray, k: int) ->
         sure = (1 + SURENESS / np.sqrt(end)) ** 2 if end < size else 1 + 1e-6
         stays = partial <= limit * sure * end / size
         alive, partial = alive[stays], partial[stays]
-    return alive
+    return np.union1d(alive, nearest)
 
 
 def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.97) -> DataFrame:
@@ -112,14 +131,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
     def to_probes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             if len(frame):
-                order = np.argsort(-(matrix(frame["embedding"]) @ shared.value[0].T), axis=1)[:, :probes]
-                yield frame.assign(list=list(order.astype(np.int32))).explode("list")
+                chosen = choose_lists(matrix(frame["embedding"]), shared.value[0], held, probes, k)
+                yield frame.assign(list=chosen).explode("list")
 
     schema = "vec_id long, embedding array<double>, list int"
 
     def blocks(frame: DataFrame, name: str) -> DataFrame:
         """Packs the rows of each list into rows of about BLOCK_ROWS vectors, however many it has."""
-        frame = frame.checkpoint()
         counts = frame.groupBy("list").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))  # a row per list
         split = frame.join(F.broadcast(counts), "list").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts"))
         return split.groupBy("list", "part").agg(F.collect_list("vec_id").alias(f"{name}_ids"), F.flatten(F.collect_list("embedding")).alias(name)).drop("part")
@@ -143,8 +161,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
                     found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[at][best], "score": score[best]}))
                 yield pd.concat(found)
 
-    data = blocks(good.mapInPandas(to_lists, schema), "data")
-    query = blocks(asked.mapInPandas(to_probes, schema), "query")
+    listed = good.mapInPandas(to_lists, schema).checkpoint()
+    held = np.zeros(len(centroids), dtype=np.int64)
+    for number, count in listed.groupBy("list").count().collect():  # a row per list
+        held[number] = count
+    data = blocks(listed, "data")
+    query = blocks(asked.mapInPandas(to_probes, schema).checkpoint(), "query")
     found = data.join(query, "list").mapInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

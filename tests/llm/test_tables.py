@@ -87,3 +87,16 @@ def test_nearest_vectors_of_uneven_length(spark):
         np.testing.assert_allclose(own.score, data[own.vec_id] @ data[query])
     assert hits >= 0.9 * 10 * 60
     assert nearest.nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_every_query_finds_its_neighbours_among_equal_vectors_and_small_lists(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "LIST_ROWS", 4)
+    draw = np.random.default_rng(5)
+    data = draw.normal(size=(2000, 8))
+    data[::40] = data[0]
+    data /= np.linalg.norm(data, axis=1)[:, None]
+    vectors = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")
+    found = nearest.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"), k=10, recall=0.3).toPandas()
+    assert found.groupby("query_id").size().to_dict() == {i: 10 for i in range(0, 2000, 20)}
+    equal = found[found.query_id % 40 == 0]
+    np.testing.assert_allclose(equal.score, 1)
