@@ -128,7 +128,7 @@ def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A hash of the ``size`` words from each word on, and whether they lie in one text."""
     n = len(found.hashes)
     value = np.zeros(n, dtype=np.uint64)
-    for j in range(size):
+    for j in range(min(size, n)):
         value[:n - j] = value[:n - j] * _BASE + found.hashes[j:]
     end = np.repeat(found.first[1:], found.counts())
     return mix(value), np.arange(n) + size <= end

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from pricescope.llm import near_duplicates, repeated_lines
+from pricescope.llm import near_duplicates, quality, repeated_lines
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -79,3 +79,11 @@ def test_removed_lines_equal_brute_force(spark, size):
     found = repeated_lines.remove_repeated_lines(documents).collect()
     assert {r.doc_id: r.text for r in found} == expected
     assert {r.line_no for r in found} == {7}
+
+
+@pytest.mark.parametrize("text", ["Two words", "Just three words"])
+def test_a_short_document_alone(spark, text):
+    documents = spark.createDataFrame([(7, text)], "doc_id long, text string")
+    for size in (4, 5):
+        assert [r.doc_id for r in near_duplicates.near_duplicate_groups(documents, size=size).collect()] == [7]
+    assert [(r.doc_id, r.n_words, r.n_repeat_words) for r in quality.judge_documents(documents).collect()] == [(7, len(text.split()), 0)]
