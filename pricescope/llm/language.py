@@ -108,15 +108,15 @@ def document_frequencies(documents: DataFrame) -> tuple[np.ndarray, int]:
 
 
 def labelled_sample(documents: DataFrame, rows: int) -> list[tuple[str, float, np.ndarray, np.ndarray]]:
-    """About ``rows`` documents, each language in equal parts as far as it has them.
+    """About ``rows`` different texts, each language in equal parts as far as it has them.
 
-    Per document: its language, a hash in [0, 1), its features and their counts."""
-    sizes = {r["lang"]: r["count"] for r in documents.groupBy("lang").count().collect()}
+    Per text: its language, a hash in [0, 1), its features and their counts."""
+    sizes = dict(documents.groupBy("lang").agg(F.approx_count_distinct("text")).collect())  # a row per language
     if not sizes:
         return []
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, rows / len(sizes) / n)])
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("language sample"), "text"), 11) / F.lit(float(1 << 53))
-    chosen = documents.select("lang", "text", draw.alias("draw")).where(F.col("draw") < share[F.col("lang")]).limit(2 * rows)
+    chosen = documents.select("lang", "text", draw.alias("draw")).where(F.col("draw") < share[F.col("lang")]).dropDuplicates(["lang", "text"])
     again = F.shiftrightunsigned(F.xxhash64(F.lit("calibration"), "text"), 11) / F.lit(float(1 << 53))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:

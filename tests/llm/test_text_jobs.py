@@ -70,6 +70,12 @@ def test_language_of_unseen_documents(spark, small):
     assert {r.lang_pred for r in language.predict(_documents(spark), None).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_languages(spark):
+    rows = [("en", f"text {i % 5}") for i in range(1000)] + [("es", f"texto {i}") for i in range(6)]
+    sample = language.labelled_sample(spark.createDataFrame(rows, "lang string, text string"), 20)
+    assert Counter(lang for lang, *_ in sample) == {"en": 5, "es": 6}
+
+
 def test_packed_pieces_restore_every_document(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
