@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from pricescope.llm import tokens
 from pricescope.session import ship_package
@@ -46,7 +47,6 @@ def vocabulary(folder: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The encoder of ``byte_bpe_50k.tiktoken`` in ``folder``, and for each id whether it ends a sentence.
 
     The ids are those of ``byte_bpe_50k.json``, found several times faster.
-    Encode with all special tokens allowed, as a text may hold those in ``ADDED``.
     """
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
@@ -56,6 +56,19 @@ def vocabulary(folder: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=ADDED), ends
 
 
+@functools.cache
+def _patient_encoder(folder: str) -> Tokenizer:
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def encode(text: str, folder: str) -> list[int]:
+    """The ids of ``text`` in the vocabulary in ``folder``."""
+    try:
+        return vocabulary(folder)[0].encode(text, allowed_special="all")
+    except ValueError:  # very long white space exceeds what the fast encoder's pattern can search
+        return _patient_encoder(folder).encode(text, add_special_tokens=False).ids
+
+
 def choose_cuts(places: np.ndarray, costs: np.ndarray, limit: int) -> list[int]:
     """Ends of sequences of at most ``limit`` tokens that cover ``places[-1]`` tokens at the least cost.
 
@@ -145,12 +158,12 @@ def pack_documents(documents: DataFrame, tokenizer_folder: str, end_id: int = 1,
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ends_sentence = vocabulary(tokenizer_folder)
+        _, ends_sentence = vocabulary(tokenizer_folder)
         packer = Packer(ends_sentence, TaskContext.get().partitionId() << 33, sequence_tokens)
         for batch in batches:
             for part in tokens.slices(batch):
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = encoder.encode(text or "", allowed_special="all")
+                    ids = encode(text or "", tokenizer_folder)
                     packer.add(doc_id, np.array([*ids, end_id], dtype="<u4"))
                     if packer.tokens >= BLOCK_TOKENS:
                         yield batch_of(packer.pack(last=False))

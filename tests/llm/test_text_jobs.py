@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -94,10 +95,19 @@ def test_packed_pieces_restore_every_document(spark):
         assert own.length.sum() <= 2048 and list(own.offset) == [0, *own.length.cumsum()[:-1]]
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000])
+def test_very_long_white_space_is_packed(spark, text):
+    folder = os.environ["TOKENIZER_DIR"]
+    ids = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+    pieces = packing.pack_documents(_documents(spark, [text, "after"]), folder).where("doc_id = 0").orderBy("start").collect()
+    assert sum(p.length for p in pieces) == pieces[0].doc_tokens == len(ids) + 1
+    data = np.array([*ids, 1], dtype="<u4")
+    assert all(p.ids_crc32 == zlib.crc32(data[p.start:p.start + p.length]) for p in pieces)
+
+
 def test_cuts_cost_least():
     import itertools
 
-    import numpy as np
     places, costs, limit = np.array([3, 5, 8, 9, 13, 16]), np.array([0, 4, 1, 6, 0, 0]), 8
 
     def total(cuts):
