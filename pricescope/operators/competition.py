@@ -198,6 +198,28 @@ def competitor_price_changes(price_quotes: DataFrame) -> DataFrame:
                     F.when(F.col("previous_price") != 0, change / F.col("previous_price")).alias("relative_change")))
 
 
+def competitor_response_lag(price_quotes: DataFrame) -> DataFrame:
+    """Per product and ordered pair of competitors: how often and how soon the
+    second follows a price change of the first.
+
+    A change is followed by the second one's first change in the same
+    direction on the same day or later.  Each change is handed to every
+    competitor of the product; a running minimum, from the last day backwards,
+    then finds that competitor's next own change, so changes are never paired
+    with each other."""
+    changes = competitor_price_changes(price_quotes).select(
+        "prod_id", F.col("competitor").alias("leader"), "date_order", (F.col("price_change") > 0).alias("rise"))
+    followers = F.collect_set("leader").over(Window.partitionBy("prod_id"))
+    asked = changes.withColumn("_all", followers).select("*", F.explode("_all").alias("follower")).drop("_all")
+    onward = (Window.partitionBy("prod_id", "follower", "rise").orderBy(F.desc("date_order"))
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    own_change = F.when(F.col("leader") == F.col("follower"), F.col("date_order"))
+    lag = F.datediff(F.min(own_change).over(onward), "date_order")
+    return (asked.withColumn("_lag", lag).where(F.col("leader") != F.col("follower"))
+            .groupBy("prod_id", "leader", "follower")
+            .agg(F.count(F.lit(1)).alias("n_changes"), F.count("_lag").alias("n_followed"), F.avg("_lag").alias("mean_lag_days")))
+
+
 def undercut_share(order_lines: DataFrame, price_quotes: DataFrame) -> DataFrame:
     """Per product and competitor: on how many days both prices exist, and
     the share of those days the competitor's lowest immediate-payment price

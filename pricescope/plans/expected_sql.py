@@ -318,3 +318,50 @@ UNDERCUT_SHARE = f"""SELECT prod_id, competitor, count(*) AS n_days,
 FROM ({PRICE_PARITY}) GROUP BY prod_id, competitor"""
 
 BY_QUERY.update({"undercut_share": UNDERCUT_SHARE})
+
+# Monitoring ----------------------------------------------------------------
+
+COMPETITOR_RESPONSE_LAG = f"""WITH c AS (SELECT prod_id, competitor, date_order, price_change > 0 AS rise FROM ({COMPETITOR_PRICE_CHANGES})),
+p AS (SELECT l.prod_id, l.competitor AS leader, f.competitor AS follower, l.date_order, l.rise
+      FROM c l JOIN (SELECT DISTINCT prod_id, competitor FROM c) f ON l.prod_id = f.prod_id AND l.competitor <> f.competitor),
+n AS (SELECT p.*, (SELECT min(c.date_order) FROM c WHERE c.prod_id = p.prod_id AND c.competitor = p.follower AND c.rise = p.rise
+                   AND c.date_order >= p.date_order) - p.date_order AS lag FROM p)
+SELECT prod_id, leader, follower, count(*) AS n_changes, count(lag) AS n_followed, avg(lag) AS mean_lag_days FROM n GROUP BY ALL"""
+
+QUOTE_CLEANING = f"""WITH q AS (SELECT prod_id, date_extraction_str, competitor,
+    CASE WHEN NOT isnan(competitor_price) THEN competitor_price END AS competitor_price, pay_type, count(*) AS n_copies
+  FROM price_quotes GROUP BY ALL),
+m AS (SELECT prod_id, median(competitor_price) AS median FROM q GROUP BY prod_id)
+SELECT q.*, CASE WHEN {day_of('date_extraction_str')} IS NULL THEN 'no_day' WHEN competitor_price IS NULL THEN 'no_price'
+  WHEN competitor_price > 5 * median OR competitor_price < median / 5 THEN 'off_scale' ELSE 'ok' END AS status
+FROM q JOIN m USING (prod_id)"""
+
+REVENUE_BRIDGE = f"""WITH d AS (SELECT *, date_trunc('month', date_order)::DATE AS m FROM {DAILY}),
+s AS (SELECT prod_id, m, coalesce(sum(qty_order), 0) AS q, coalesce(sum(revenue), 0) AS r FROM d GROUP BY ALL),
+k AS (SELECT prod_id, m FROM s UNION SELECT prod_id, (m + INTERVAL 1 MONTH)::DATE FROM s),
+b AS (SELECT k.prod_id, k.m, coalesce(a.q, 0) AS q, coalesce(a.r, 0) AS r, coalesce(p.q, 0) AS pq, coalesce(p.r, 0) AS pr
+      FROM k LEFT JOIN s a ON a.prod_id = k.prod_id AND a.m = k.m
+      LEFT JOIN s p ON p.prod_id = k.prod_id AND p.m + INTERVAL 1 MONTH = k.m
+      WHERE k.m > (SELECT min(m) FROM s) AND k.m <= (SELECT max(m) FROM s))
+SELECT prod_id, m AS year_month, r AS revenue, pr AS prev_revenue,
+  CASE WHEN q > 0 AND pq > 0 THEN (q - pq) * pr / pq ELSE 0 END AS volume_effect,
+  CASE WHEN q > 0 AND pq > 0 THEN (r / q - pr / pq) * q ELSE 0 END AS price_effect,
+  CASE WHEN q > 0 AND pq > 0 THEN 0 ELSE r - pr END AS range_effect FROM b"""
+
+SALES_GAPS = f"""WITH d AS (SELECT * FROM {DAILY}), s AS (SELECT * FROM d WHERE qty_order > 0),
+g AS (SELECT prod_id, price, date_order AS last, min(date_order) OVER (PARTITION BY prod_id) AS first,
+        coalesce(lead(date_order) OVER (PARTITION BY prod_id ORDER BY date_order), (SELECT max(date_order) + 1 FROM d)) AS next FROM s),
+r AS (SELECT g.*, (SELECT sum(qty_order) FROM s WHERE s.prod_id = g.prod_id AND s.date_order BETWEEN g.last - 27 AND g.last)
+        / least(28, last - first + 1) AS daily_qty FROM g WHERE next > last + 1)
+SELECT prod_id, last + 1 AS gap_start, next - 1 AS gap_end, next - last - 1 AS n_days, daily_qty,
+  daily_qty * (next - last - 1) AS lost_qty, daily_qty * (next - last - 1) * price AS lost_revenue FROM r"""
+
+SCRAPE_MONITOR = f"""WITH p AS (SELECT DISTINCT competitor, prod_id, date_order AS d FROM {MIN_PRICE} WHERE competitor_price IS NOT NULL),
+x AS (SELECT competitor, prod_id, d + CAST(i AS INTEGER) AS date_order, max(i < 7) AS cur, max(i >= 7) AS prev
+      FROM p, generate_series(0, 13) AS s(i) GROUP BY ALL)
+SELECT competitor, date_order, count(*) FILTER (cur) AS n_current, count(*) FILTER (prev) AS n_previous,
+  count(*) FILTER (prev AND NOT cur) AS n_lost, count(*) FILTER (cur AND NOT prev) AS n_gained
+FROM x WHERE date_order <= (SELECT max(d) FROM p) GROUP BY ALL"""
+
+BY_QUERY.update({"competitor_response_lag": COMPETITOR_RESPONSE_LAG, "quote_cleaning": QUOTE_CLEANING, "revenue_bridge": REVENUE_BRIDGE,
+                 "sales_gaps": SALES_GAPS, "scrape_monitor": SCRAPE_MONITOR})
