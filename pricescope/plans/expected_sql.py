@@ -365,3 +365,15 @@ FROM x WHERE date_order <= (SELECT max(d) FROM p) GROUP BY ALL"""
 
 BY_QUERY.update({"competitor_response_lag": COMPETITOR_RESPONSE_LAG, "quote_cleaning": QUOTE_CLEANING, "revenue_bridge": REVENUE_BRIDGE,
                  "sales_gaps": SALES_GAPS, "scrape_monitor": SCRAPE_MONITOR})
+
+_REST = r"trim(regexp_extract(trim(date_extraction_str, ' '), '(?s)^[^ T]*[ T](.*)$', 1), ' ')"
+
+PRICE_BOARD = f"""WITH q AS (SELECT prod_id, competitor, competitor_price, strftime({day_of('date_extraction_str')}, '%Y-%m-%d') || ' ' ||
+    CASE WHEN regexp_full_match({_REST}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN {_REST} ELSE '00:00:00' END AS quoted_at
+  FROM price_quotes WHERE pay_type = 2 AND competitor_price IS NOT NULL AND NOT isnan(competitor_price)),
+l AS (SELECT * FROM q WHERE quoted_at IS NOT NULL QUALIFY row_number() OVER (PARTITION BY prod_id, competitor ORDER BY quoted_at DESC, competitor_price) = 1),
+o AS (SELECT prod_id, date_order, price FROM {DAILY} WHERE price IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY prod_id ORDER BY date_order DESC) = 1)
+SELECT l.prod_id, l.competitor, l.quoted_at, l.competitor_price, o.date_order AS own_date, o.price AS own_price FROM l LEFT JOIN o USING (prod_id)"""
+
+BY_QUERY.update({"live_price_board": PRICE_BOARD})

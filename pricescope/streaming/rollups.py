@@ -40,8 +40,9 @@ SNAPSHOT_EVERY = 100
 """Micro-batches between full snapshots of a roll-up's row log."""
 
 
-def _run(changes: DataFrame, sink: str, checkpoint: str, name: str, keys: Sequence[str],
-         available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+def start_rollup(changes: DataFrame, sink: str, checkpoint: str, name: str, keys: Sequence[str],
+                 available_now: bool = True, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Writes the rows of an aggregation that each micro-batch changed to the log in ``sink``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         versioned.write_changes(batch.sparkSession, batch, sink, keys, batch_id, snapshot_every)
 
@@ -56,14 +57,14 @@ def _run(changes: DataFrame, sink: str, checkpoint: str, name: str, keys: Sequen
 def start_daily_sales(orders: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                       snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keeps the daily sales table current as order lines arrive."""
-    return _run(sales.daily_sales(orders), sink, checkpoint, "daily_sales", DAILY_KEYS, available_now,
+    return start_rollup(sales.daily_sales(orders), sink, checkpoint, "daily_sales", DAILY_KEYS, available_now,
                 snapshot_every)
 
 
 def start_min_competitor_price(quotes: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                                snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
     """Keeps daily lowest immediate-payment prices current as quotes arrive."""
-    return _run(competition.min_competitor_price(quotes), sink, checkpoint, "min_competitor_price",
+    return start_rollup(competition.min_competitor_price(quotes), sink, checkpoint, "min_competitor_price",
                 PRICE_KEYS, available_now, snapshot_every)
 
 
@@ -75,7 +76,7 @@ def start_master_table(orders: DataFrame, quotes: DataFrame, sink: str, checkpoi
     Both streams feed one stateful aggregation over their union, so a quote
     arriving before or after its day's sales lands in the same state row.
     """
-    return _run(competition.master_table(orders, quotes, competitors), sink, checkpoint,
+    return start_rollup(competition.master_table(orders, quotes, competitors), sink, checkpoint,
                 "master_table", DAILY_KEYS, available_now, snapshot_every)
 
 
