@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from pricescope.functions import day_of_text
 
@@ -141,18 +142,27 @@ def validation_report(order_lines: DataFrame, quote_lines: DataFrame) -> DataFra
 def read_feed_files(spark, path: str) -> DataFrame:
     """Delivered CSV files under ``path`` as feed lines: one row per physical
     line with its file, 1-based line number and the file's arrival time (its
-    modification time).  Each file is read whole and split on newlines, so a
-    task holds one delivered file at a time; line endings other than the
-    newline (a trailing CR) stay in the text, as the line rule expects."""
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").alias("received_at"),
-                     F.col("value")))
-    body = F.regexp_replace("value", "\n$", "")
-    lines = files.select("file_name", "received_at",
-                         F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return lines.where(~((F.col("_pos") == 0) & (F.col("line") == ""))).select(
-        "file_name", (F.col("_pos") + 1).cast("long").alias("line_no"), "received_at", "line")
+    modification time).  Columns of partitioned folders come along.
+
+    Only a line feed ends a line; all else stays in the text.  Large files are
+    read in parts.  Each part's lines are counted first, and a line's number is
+    its place in its part plus the lines of the parts before.  The reader drops
+    a byte-order mark at the start of a file; it is put back where a file is
+    longer than its lines."""
+    files = spark.read.option("lineSep", "\n").text(path)
+    lines = files.select("*", F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("_start"),
+                         F.col("_metadata.file_size").alias("_size"), F.col("_metadata.file_modification_time").alias("received_at"),
+                         F.monotonically_increasing_id().alias("_row"))
+    parts = lines.groupBy("file_name", "_start", "_size").agg(
+        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines"), F.sum(F.octet_length("value") + 1).alias("_bytes"))
+    of_file = Window.partitionBy("file_name")
+    before = F.sum("_lines").over(of_file.orderBy("_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_lines")
+    marked = F.col("_size") - F.sum("_bytes").over(of_file) > 1  # the last line may lack its line feed
+    parts = parts.select("file_name", "_start", (before + 1 - F.col("_first")).alias("_shift"), marked.alias("_marked"))
+    number = F.col("_row") + F.col("_shift")
+    text = F.when(F.col("_marked") & (number == 1), F.concat(F.lit("\ufeff"), "value")).otherwise(F.col("value"))
+    return lines.join(parts, ["file_name", "_start"]).select(
+        "file_name", number.alias("line_no"), "received_at", text.alias("line"), *[c for c in files.columns if c != "value"])
 
 
 def data_rows_as_text(lines: DataFrame, layout: FeedLayout) -> DataFrame:

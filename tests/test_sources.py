@@ -61,3 +61,18 @@ def test_feed_files_match_the_feed_table(spark, odd, tmp_path):
     want = {(r.file_name.replace("/", "_"), r.line_no): (r.prod_id, r.date_order, r.qty_order, r.revenue)
             for r in from_table}
     assert got == want
+
+
+def test_large_feed_files_are_read_in_parts(spark, tmp_path):
+    texts = {"a.csv": "﻿head\r\n" + "".join(f"line {i} é\n" if i % 7 else "\n" for i in range(5000)), "b.csv": "only\rone", "c.csv": "﻿\n\n", "d.csv": ""}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = feeds.read_feed_files(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        found = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    expected = {(name, i + 1): line for name, text in texts.items() for i, line in enumerate(text.removesuffix("\n").split("\n")) if text}
+    assert found == expected
