@@ -38,9 +38,13 @@ _RUNS: dict[tuple, tuple[list, DemandModelRun]] = {}
 
 def _input_version(spark: SparkSession, folder: str) -> list:
     """Name, size and time of the files the models are fitted on; it changes when a table is rewritten."""
-    tables = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("order_lines", "price_quotes"))
-    seen = [t.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct() for t in tables]
-    return sorted(tuple(row) for row in seen[0].union(seen[1]).collect())
+    found, hadoop = [], spark.sparkContext._jsc.hadoopConfiguration()
+    for name in ("order_lines", "price_quotes"):
+        for file in spark.read.parquet(f"{folder}/{name}.parquet").inputFiles():
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(file))
+            status = path.getFileSystem(hadoop).getFileStatus(path)
+            found.append((file, status.getLen(), status.getModificationTime()))
+    return sorted(found)
 
 
 def demand_model_run(spark: SparkSession, folder: str, products: Sequence[str] = CATALOGUE,
@@ -79,10 +83,16 @@ def gbt_holdout_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gbt_demand_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Hold-out rows scored by each product's tuned boosted-tree model, after writing its result files."""
+    """Hold-out rows scored by each product's tuned boosted-tree model.
+
+    Beside its result files, the run writes every setting's score to
+    ``grid_scores`` and the final fits' importances to ``importances``."""
     from pricescope.plans.linear_model import write_model_run
     from pricescope.session import work_folder
-    rows = write_model_run(gbt_holdout_rows(spark, folder), "GBR", output or work_folder(spark, "boosted-model"))
+    output = output or work_folder(spark, "boosted-model")
+    rows = write_model_run(gbt_holdout_rows(spark, folder), "GBR", output)
+    for name, report in (("grid_scores", gbt_grid_search), ("importances", gbt_feature_importance)):
+        report(spark, folder).coalesce(1).write.option("header", True).csv(f"{output}/{name}")
     return rows.select("prod_id", "date_order", "price", "Y_test", "Y_pred")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricescope.operators.sales import daily_sales
-from pricescope.session import work_folder
+from pricescope.session import scratch_folder, work_folder
 from pricescope.sources import feeds
 from pricescope.sources.tables import read_table
 
@@ -56,29 +56,33 @@ def nightly_load(spark: SparkSession, order_lines: DataFrame, quote_lines: DataF
     in ``namespace`` (stored under ``warehouse``) and returns the daily table.
 
     The typed sales table keeps the parsed ``date_order``; the quote table
-    holds ``date_extraction`` and ``date_order``, both the quote day.  Every
+    holds ``date_extraction`` and ``date_order``, both the quote day.  Each feed
+    is parsed once, into files by kind of line that all tables are made from.  Every
     table is first written in full to a new run folder; only when all four
     writes have succeeded are the catalog entries pointed at them, so a
     failed run leaves the previous tables as they were.  The namespace is
     created when missing, so a rerun succeeds.
     """
-    quarantine = feeds.validation_report(order_lines, quote_lines)
-    if strict:
-        bad = quarantine.limit(1).collect()
-        if bad:
-            row = bad[0]
-            raise ValueError(f"malformed {row['feed']} line {row['file_name']}:{row['line_no']} "
-                             f"({row['reason']}); nothing was loaded")
-    base = warehouse.rstrip("/")
-    run = f"run-{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{base}'")
-    sales = feeds.parse_orders(order_lines).withColumn("prod_id", F.trim("prod_id"))
-    quotes = feeds.parse_quotes(quote_lines).withColumn("prod_id", F.trim("prod_id"))
-    locations = {t: f"{base}/{t}/{run}" for t in ("quarantine", "sales", "comp_prices", "sales_agg")}
-    _write_run(quarantine, locations["quarantine"])
-    _write_run(sales.select("prod_id", "date_order", "qty_order", "revenue"), locations["sales"])
-    _write_run(quotes.select("prod_id", "date_extraction", "date_order", "competitor",
-                             "competitor_price", "pay_type"), locations["comp_prices"])
+    with scratch_folder(spark, "parsed-feeds") as parsed:
+        orders = feeds.write_classified(order_lines, feeds.ORDER_FEED, f"{parsed}/orders")
+        quotes = feeds.write_classified(quote_lines, feeds.QUOTE_FEED, f"{parsed}/quotes")
+        quarantine = feeds.quarantine_rows(orders, feeds.ORDER_FEED).unionByName(feeds.quarantine_rows(quotes, feeds.QUOTE_FEED))
+        if strict:
+            bad = quarantine.limit(1).collect()
+            if bad:
+                row = bad[0]
+                raise ValueError(f"malformed {row['feed']} line {row['file_name']}:{row['line_no']} "
+                                 f"({row['reason']}); nothing was loaded")
+        base = warehouse.rstrip("/")
+        run = f"run-{uuid.uuid4().hex[:12]}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{base}'")
+        sales = feeds.order_rows(orders).withColumn("prod_id", F.trim("prod_id"))
+        prices = feeds.quote_rows(quotes).withColumn("prod_id", F.trim("prod_id"))
+        locations = {t: f"{base}/{t}/{run}" for t in ("quarantine", "sales", "comp_prices", "sales_agg")}
+        _write_run(quarantine, locations["quarantine"])
+        _write_run(sales.select("prod_id", "date_order", "qty_order", "revenue"), locations["sales"])
+        _write_run(prices.select("prod_id", "date_extraction", "date_order", "competitor",
+                                 "competitor_price", "pay_type"), locations["comp_prices"])
     typed = spark.read.parquet(locations["sales"]).select(
         "prod_id", F.col("date_order").cast("string").alias("date_order_str"), "qty_order", "revenue")
     _write_run(daily_sales(typed), locations["sales_agg"], ["month"])

@@ -112,26 +112,48 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
                     *field.values())
 
 
+def order_rows(classified: DataFrame) -> DataFrame:
+    """Typed order rows with file and line provenance, from classified lines of the order feed."""
+    return classified.where(F.col("kind") == "data").select(
+        "file_name", "line_no", "received_at", "prod_id", "date_order", "qty_order", "revenue").distinct()
+
+
+def quote_rows(classified: DataFrame) -> DataFrame:
+    """Typed competitor quotes with file and line provenance, from classified lines of the quote feed."""
+    return classified.where(F.col("kind") == "data").select(
+        "file_name", "line_no", "received_at", "prod_id", F.col("date_order").alias("date_extraction"), "date_order",
+        "competitor", "competitor_price", "pay_type").distinct()
+
+
+def quarantine_rows(classified: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Every malformed line once, with the first broken rule, from classified lines."""
+    return classified.where(F.col("kind") == "malformed").select(
+        F.lit(layout.name).alias("feed"), "file_name", "line_no", "received_at", "line", "reason").distinct()
+
+
 def parse_orders(lines: DataFrame) -> DataFrame:
     """Typed order rows with file and line provenance (data lines only)."""
-    rows = classify_lines(lines, ORDER_FEED).where(F.col("kind") == "data")
-    return rows.select("file_name", "line_no", "received_at", "prod_id", "date_order",
-                       "qty_order", "revenue").distinct()
+    return order_rows(classify_lines(lines, ORDER_FEED))
 
 
 def parse_quotes(lines: DataFrame) -> DataFrame:
     """Typed competitor quotes with file and line provenance (data lines only)."""
-    rows = classify_lines(lines, QUOTE_FEED).where(F.col("kind") == "data")
-    return rows.select("file_name", "line_no", "received_at", "prod_id",
-                       F.col("date_order").alias("date_extraction"), "date_order", "competitor",
-                       "competitor_price", "pay_type").distinct()
+    return quote_rows(classify_lines(lines, QUOTE_FEED))
 
 
 def malformed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     """Quarantine rows: every malformed line once, with the first broken rule."""
-    rows = classify_lines(lines, layout).where(F.col("kind") == "malformed")
-    return rows.select(F.lit(layout.name).alias("feed"), "file_name", "line_no", "received_at",
-                       "line", "reason").distinct()
+    return quarantine_rows(classify_lines(lines, layout), layout)
+
+
+def write_classified(lines: DataFrame, layout: FeedLayout, folder: str) -> DataFrame:
+    """Classifies feed lines once, into files partitioned by kind, and returns them.
+
+    Headers and blank lines are left out, as is the text of data lines."""
+    kept = classify_lines(lines, layout).where(F.col("kind").isin("data", "malformed"))
+    (kept.withColumn("line", F.when(F.col("kind") == "malformed", F.col("line")))
+     .write.partitionBy("kind").parquet(folder))
+    return lines.sparkSession.read.schema(kept.schema).parquet(folder)
 
 
 def validation_report(order_lines: DataFrame, quote_lines: DataFrame) -> DataFrame:

@@ -10,7 +10,9 @@ grows.
 ``start_daily_upsert`` merges each batch of order files into the daily
 product table: it adds the batch's product-day sums to the latest values of
 the keys it touches and writes those keys' new rows.  A ledger of applied
-files makes every file count once, also across restarts and replays.
+lines makes every line count once, also across restarts and replays.  Both are
+partitioned, the table by month and the ledger by arrival day, and a batch
+reads only its own months and days.
 """
 
 from __future__ import annotations
@@ -100,31 +102,46 @@ def _null_aware_add(old: str, inc: str):
     return F.when(~both_null, F.coalesce(F.col(old), F.lit(0.0)) + F.coalesce(F.col(inc), F.lit(0.0)))
 
 
+def _values(frame: DataFrame, column: str) -> list:
+    """The distinct values of a column with few of them."""
+    return [row[0] for row in frame.select(column).distinct().collect()]
+
+
+def applied_lines(spark: SparkSession, target: str, days: list, before_batch: int) -> DataFrame | None:
+    """Lines that arrived on ``days`` and that earlier batches have merged into the daily table."""
+    ledger = versioned.read_if_exists(spark, f"{target}/lines")
+    if ledger is None:
+        return None
+    return ledger.where(F.col("received_date").isin(days) & (F.col("batch_id") < before_batch)).select("file_name", "line_no")
+
+
+def merged_days(spark: SparkSession, target: str, months: list[int] | None = None, before_batch: int | None = None) -> DataFrame | None:
+    """The daily table as merged so far, or only the given months (like 201503) as they were before a batch."""
+    within = None if months is None else F.col("year_month").isin(months)
+    return versioned.current_rows(spark, f"{target}/daily", DAILY_KEYS, before_batch, within)
+
+
 def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, target: str,
                        snapshot_every: int = SNAPSHOT_EVERY) -> None:
     """Merges one micro-batch of order-feed lines into the daily table."""
-    ledger_path, table_path = f"{target}/lines", f"{target}/daily"
-    applied = versioned.read_if_exists(spark, ledger_path)
-    batch = feeds.dedupe_lines(lines)
-    if applied is not None:
-        done = applied.where(F.col("batch_id") < batch_id).select("file_name", "line_no")
-        batch = batch.join(done, ["file_name", "line_no"], "left_anti")
-    batch = batch.cache()
-    rows = feeds.parse_orders(batch)
-    increments = rows.groupBy(*DAILY_KEYS).agg(F.sum("qty_order").alias("_inc_qty"),
-                                                F.sum("revenue").alias("_inc_rev"))
-    before = versioned.current_rows(spark, table_path, DAILY_KEYS, before_batch=batch_id)
+    batch = feeds.dedupe_lines(lines).withColumn("received_date", F.to_date("received_at")).cache()
+    applied = applied_lines(spark, target, _values(batch, "received_date"), batch_id)
+    fresh = batch if applied is None else batch.join(applied, ["file_name", "line_no"], "left_anti")
+    month = (F.year("date_order") * 100 + F.month("date_order")).alias("year_month")
+    increments = feeds.parse_orders(fresh).groupBy(*DAILY_KEYS, month).agg(
+        F.sum("qty_order").alias("_inc_qty"), F.sum("revenue").alias("_inc_rev")).cache()
+    before = merged_days(spark, target, _values(increments, "year_month"), batch_id)
     if before is None:
-        merged = increments.select(*DAILY_KEYS, F.col("_inc_qty").alias("qty_order"),
-                                   F.col("_inc_rev").alias("revenue"))
+        merged = increments.withColumnsRenamed({"_inc_qty": "qty_order", "_inc_rev": "revenue"})
     else:
         merged = (increments.join(before.select(*DAILY_KEYS, "qty_order", "revenue"), DAILY_KEYS, "left")
-                  .select(*DAILY_KEYS, _null_aware_add("qty_order", "_inc_qty").alias("qty_order"),
-                          _null_aware_add("revenue", "_inc_rev").alias("revenue")))
+                  .withColumns({"qty_order": _null_aware_add("qty_order", "_inc_qty"), "revenue": _null_aware_add("revenue", "_inc_rev")}))
     daily = with_calendar(merged.withColumn("price", unit_price())).select(
-        *DAILY_KEYS, "qty_order", "revenue", "price", "day_week", "month")
-    versioned.write_changes(spark, daily, table_path, DAILY_KEYS, batch_id, snapshot_every)
-    versioned.write_batch(batch.select("file_name", "line_no"), ledger_path, batch_id)
+        *DAILY_KEYS, "qty_order", "revenue", "price", "day_week", "month", "year_month")
+    versioned.write_changes(spark, daily, f"{target}/daily", DAILY_KEYS, batch_id, snapshot_every, ["year_month"])
+    (fresh.select("file_name", "line_no", "received_date", F.lit(batch_id).alias("batch_id"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_date", "batch_id").parquet(f"{target}/lines"))
+    increments.unpersist()
     batch.unpersist()
 
 
@@ -141,4 +158,4 @@ def start_daily_upsert(spark: SparkSession, lines: DataFrame, target: str, check
 
 def upserted_daily_sales(spark: SparkSession, target: str) -> DataFrame:
     """The daily table as merged so far, one row per product and day."""
-    return versioned.current_rows(spark, f"{target}/daily", DAILY_KEYS)
+    return merged_days(spark, target).drop("year_month")

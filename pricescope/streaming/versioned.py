@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,9 +28,9 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Writes one micro-batch's rows, replacing an earlier attempt of it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def _snapshots(path: str) -> str:
@@ -48,14 +48,17 @@ def latest_snapshot(spark: SparkSession, path: str, before_batch: int | None = N
 
 
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str],
-                 before_batch: int | None = None) -> DataFrame | None:
+                 before_batch: int | None = None, within: Column | None = None) -> DataFrame | None:
     """The latest version of every key (optionally only versions written
-    before ``before_batch``); None when nothing has been written yet."""
+    before ``before_batch``, or keys that meet ``within``, a condition on
+    partition columns); None when nothing has been written yet."""
     log = read_if_exists(spark, path)
     if log is None:
         return None
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
+    if within is not None:
+        log = log.where(within)
     start = latest_snapshot(spark, path, before_batch)
     if start is not None:
         log = log.where(F.col("batch_id") >= start)
@@ -65,7 +68,7 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str],
 
 
 def write_changes(spark: SparkSession, changes: DataFrame, path: str, keys: Sequence[str], batch_id: int,
-                  snapshot_every: int = 0) -> None:
+                  snapshot_every: int = 0, partition_by: Sequence[str] = ()) -> None:
     """Writes a batch's changed rows; on every ``snapshot_every``-th batch
     the batch holds the full table (earlier rows overlaid with the changes)
     and is recorded as a snapshot."""
@@ -76,9 +79,9 @@ def write_changes(spark: SparkSession, changes: DataFrame, path: str, keys: Sequ
         if before is not None:
             kept = before.join(changes.select(*keys), list(keys), "left_anti")
             full = kept.unionByName(changes.select(*before.columns))
-        write_batch(full, path, batch_id)
+        write_batch(full, path, batch_id, partition_by)
         changes.unpersist()
         marker = spark.range(1).select(F.lit(batch_id).alias("batch_id"))
         marker.write.mode("overwrite").parquet(f"{_snapshots(path)}/at={batch_id}")
         return
-    write_batch(changes, path, batch_id)
+    write_batch(changes, path, batch_id, partition_by)

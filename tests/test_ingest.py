@@ -38,3 +38,31 @@ def test_malformed_line_listed_again_is_quarantined_once(spark, tmp_path):
         ingest.apply_feed_batch(spark, lines, batch, feeds.ORDER_FEED, target)
     assert ingest.quarantined_lines(spark, target).count() == 1
     assert ingest.ingested_rows(spark, target).count() == 1
+
+
+def test_a_batch_reads_only_its_months_and_arrival_days(spark, tmp_path):
+    target = str(tmp_path / "daily")
+    for batch, month in enumerate(["01", "02", "03"]):
+        day = dt.datetime(2015, int(month), 20)
+        rows = [(f"orders-{month}.csv", n, day, f"P1,2015-{month}-0{n},1,10") for n in range(1, 4)]
+        ingest.apply_upsert_batch(spark, spark.createDataFrame(rows, "file_name string, line_no long, received_at timestamp, line string"), batch, target)
+    assert len(_daily(spark, target)) == 9
+
+    def files_read(frame):
+        frame.collect()
+        plan = frame._jdf.queryExecution().executedPlan()
+        scans, found = [plan], []
+        while scans:
+            node = scans.pop()
+            if node.nodeName().startswith("Scan parquet"):
+                found.append(node.metrics().apply("numFiles").value())
+            scans += [node.executedPlan()] if node.nodeName() == "AdaptiveSparkPlan" else [node.plan()] if "QueryStage" in node.nodeName() else [
+                node.children().apply(i) for i in range(node.children().size())]
+        return sum(found)
+
+    def files_in(pattern):
+        return len(list((tmp_path / "daily").glob(f"{pattern}/*.parquet")))
+
+    assert files_read(ingest.applied_lines(spark, target, [dt.date(2015, 2, 20)], 3)) == files_in("lines/received_date=2015-02-20/*")
+    assert files_read(ingest.merged_days(spark, target, [201501], 3)) == files_in("daily/*/year_month=201501")
+    assert files_in("lines/received_date=2015-02-20/*") < files_in("lines/*/*") and files_in("daily/*/year_month=201501") < files_in("daily/*/*")

@@ -106,6 +106,31 @@ def test_a_model_run_writes_files_and_errors(spark, small, run, tmp_path, job):
         assert len(errors[prod].mae.split(".")[1]) == 4
 
 
+def test_a_boosted_run_keeps_scores_and_importances(spark, small, run, tmp_path):
+    boosted_model.gbt_demand_model(spark, small, str(tmp_path / "run"))
+    for name, job in (("grid_scores", boosted_model.gbt_grid_search), ("importances", boosted_model.gbt_feature_importance)):
+        expected = job(spark, small)
+        written = spark.read.schema(expected.schema).option("header", True).csv(str(tmp_path / "run" / name))
+        assert sorted(written.collect()) == sorted(expected.collect())
+
+
+def test_results_read_back_keep_types_and_values(spark, small, run):
+    found = boosted_model.inferred_csv_read(spark, small)
+    rows = boosted_model.holdout_predictions_by_model(spark, small)
+    kinds = dict(found.dtypes)
+    assert (kinds["prod_id"], kinds["date_order"], kinds["price"], kinds["day_code"], kinds["Y_pred"]) == ("string", "date", "double", "int", "double")
+    names = ["model", "prod_id", "date_order", "price", "day_code", "Y_test", "Y_pred"]
+    assert sorted(map(tuple, found.select(*names).collect())) == sorted(map(tuple, rows.select(*names).collect()))
+
+
+def test_pooled_model_scores_every_holdout_row(spark, small):
+    pooled = boosted_model.pooled_gbt_demand_model(spark, small).toPandas()
+    baseline = linear_model.linear_holdout_rows(spark, small).toPandas()
+    assert sorted(zip(pooled.prod_id, pooled.date_order)) == sorted(zip(baseline.prod_id, baseline.date_order))
+    assert np.isfinite(pooled.Y_pred).all()
+    assert (pooled.Y_test - pooled.Y_pred).abs().mean() < (baseline.Y_test - baseline.Y_pred).abs().mean()
+
+
 def test_exploration_report_lists_every_chart(spark, small, run, tmp_path):
     from pricescope.plans import exploration
     report = {r.chart: r for r in exploration.write_exploration_report(spark, small, str(tmp_path / "r")).collect()}
