@@ -228,9 +228,16 @@ def near_duplicate_groups(documents: DataFrame, size: int = 5, percent: int = 80
     member = met.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     mixed = (member.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("signature"))
-    rest = member.where("doc_id <> hub").join(mixed, "signature", "left_semi").checkpoint()
-    one, two = (rest.select("signature", F.col("doc_id").alias(name), F.col("component").alias(f"component_{name}")) for name in "ab")
-    across = one.join(two, "signature").where("a < b and component_a <> component_b").select("a", "b").distinct()
+    rest = (member.where("doc_id <> hub").join(mixed, "signature", "left_semi").groupBy("doc_id", "component")
+            .agg(F.sort_array(F.collect_set("signature")).alias("own"))
+            .join(keys.groupBy("doc_id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")), "doc_id").checkpoint())
+    # Two documents meet at the first signature that they share, and only if their sizes allow a link.
+    met_at = rest.select("doc_id", "component", "least", "most", "own", F.posexplode("own").alias("at", "signature")).select(
+        "signature", "doc_id", "component", "least", "most", F.slice("own", F.lit(1), F.col("at")).alias("before"))
+    a, b = met_at.alias("a"), met_at.alias("b")
+    across = a.join(b, F.expr("a.signature = b.signature and a.doc_id < b.doc_id and a.component <> b.component "
+                              f"and 100 * a.most >= {percent} * b.least and 100 * b.most >= {percent} * a.least "
+                              "and not arrays_overlap(a.before, b.before)")).select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
     links = copies.union(found).union(linked(across, named, keys, size, percent))
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return keys.drop("sketch").join(components, "doc_id", "left").select(
