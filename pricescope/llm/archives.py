@@ -54,10 +54,13 @@ def write_archives(pages: DataFrame, folder: str) -> None:
                 .withColumn("ids", F.array(F.uuid(), F.uuid(), F.uuid())))
     request_id, response_id, metadata_id = (F.concat(F.lit("<urn:uuid:"), F.col("ids")[i], F.lit(">")) for i in range(3))
     common = [("WARC-Target-URI", F.when(F.col("url") != "", F.col("url"))),
-              ("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"))]
+              ("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"))]
     again = F.col("refers_to").isNotNull()
+    # What follows the host, without a fragment; spaces would end it.
+    path = F.regexp_replace(F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*([^#]*)", 1), " ", "%20")
+    path = F.when(path.startswith("/"), path).otherwise(F.concat(F.lit("/"), path))
     request = _record("request", [("WARC-Record-ID", request_id), ("WARC-Concurrent-To", response_id), *common,
-                                  ("Content-Type", F.lit("application/http; msgtype=request"))], F.lit(f"GET / HTTP/1.1{GAP}"))
+                                  ("Content-Type", F.lit("application/http; msgtype=request"))], F.concat(F.lit("GET "), path, F.lit(f" HTTP/1.1{GAP}")))
     head = F.lit(f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8{GAP}")
     response = _record(
         F.when(again, "revisit").otherwise("response"),

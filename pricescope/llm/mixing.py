@@ -65,21 +65,23 @@ def mix_sources(documents: DataFrame, weights: dict[str | None, float] | None =
     """Repeats or thins the documents of each source to its target weight, in random order.
 
     Takes rows with doc_id, text and source; returns all their columns and
-    ``copy`` (from 1), in place of a column of that name.  Rows with equal doc_id and source are repeated equally
-    often.  Null is a source like any other; null texts count as empty.
+    ``copy`` (from 1), in place of a column of that name.  Rows with equal
+    doc_id and source are repeated equally often; each row without a doc_id
+    draws its own number.  Null is a source like any other; null texts count as empty.
     """
     tabled = F.udf(poisson_table, "first int, upto array<double>")
     rates = source_rates(documents, weights, flatten).select(
         F.col("source").alias("_source"), tabled("rate").alias("_counts")).checkpoint()
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
-    draw = uniform(F.lit(seed), F.lit("count"), "doc_id", "source")
+    row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())  # a null leaves a hash as it is
+    draw = uniform(F.lit(seed), F.lit("count"), "doc_id", "source", "_row")
     times = F.col("_counts.first") + F.size(F.filter("_counts.upto", lambda p: p <= F.col("_draw")))
     rest = [c for c in documents.columns if c != "copy"]
-    copies = (documents.select(*rest).withColumn("_draw", draw)
+    copies = (documents.select(*rest).withColumn("_row", row).withColumn("_draw", draw)
               .join(rates, F.col("source").eqNullSafe(F.col("_source")))
               .withColumn("_times", times).where("_times > 0")
               .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_times")))))
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy")
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "doc_id", "copy", "_row")
     return (copies.withColumn("_place", place).repartition("_place").sortWithinPartitions("_place")
             .select(*rest, "copy"))

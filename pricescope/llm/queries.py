@@ -44,9 +44,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's verdict by host rules and by rules mined from the labels of toxic pages."""
-    pages, labels = _table(spark, folder, "pages"), _table(spark, folder, "labels")
-    labelled = pages.join(labels, pages["page_id"] == labels["doc_id"]).select("url", (F.col("toxic") == 1).alias("bad"))
+    """Every page's verdict by host rules and by rules mined from the URLs of pages with toxic text."""
+    pages = _table(spark, folder, "pages")
+    labelled = url_filter.label_pages(pages, _table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return url_filter.filter_urls(pages, HOST_RULES, url_filter.mine_rules(labelled))
 
 

@@ -59,13 +59,15 @@ def similar_enough(both: Column, sizes: Column, percent: int) -> Column:
     return 100 * both >= percent * (sizes - both)
 
 
-def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words: int = 5, least_chars: int = 40) -> DataFrame:
     """``documents`` without lines that repeat an earlier line, in the order of doc_id and line.
 
     A line repeats another when the Jaccard similarity of their word sets is
-    ``percent`` or more; lines with fewer than ``least_words`` distinct words
-    (braces, bullets, short answers) always stay.  All columns are kept, and
-    ``removed_lines`` counts the lines a document lost.  Null texts and rows
+    ``percent`` or more.  Lines with fewer than ``least_words`` distinct words
+    and ``least_chars`` characters (braces, bullets, short answers) always stay;
+    text without spaces is one long word.  All columns are kept, and
+    ``removed_lines``, which replaces a column of that name, counts the lines a
+    document lost.  Null texts and rows
     without a doc_id are returned as they are.  Rows with the same doc_id that
     hold equal lines at the same place count as one document.
     """
@@ -80,7 +82,8 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
         F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(F.lit(63)).cast("int"))))
     # 31 bits of a word do for finding candidates.
     prefix = F.transform(F.slice("words", 1, first_words), lambda word: word.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
-    sets = (lines_of(named).select("doc_id", "line_no", word_set(F.col("line"), levels).alias("words")).where(n >= least_words)
+    sets = (lines_of(named).select("doc_id", "line_no", word_set(F.col("line"), levels).alias("words"), F.length("line").alias("chars"))
+            .where((n >= least_words) | ((n > 0) & (F.col("chars") >= least_chars)))
             .select(F.xxhash64("words").alias("key"), F.hash("words").alias("key2"),
                     F.struct("doc_id", "line_no", n.alias("n"), marks.alias("marks"), prefix.alias("prefix")).alias("line")))
     # Equal sets count once, at their first line.  The ids follow the order of the lines.
@@ -132,11 +135,17 @@ def remove_repeated_lines(documents: DataFrame, percent: int = 80, least_words:
     if firsts.count() <= BROADCAST_NUMBERS:
         stay = F.broadcast(stay)
 
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, at: F.array_contains(F.coalesce("_stay", F.array().cast("array<int>")), at)
-                    | (F.size(F.array_remove(F.array_distinct(split_words(line)), "")) < least_words))
-    decided = documents.join(stay, F.col("doc_id") == F.col("_doc"), "left").withColumn(
-        "_kept", F.when(F.col("doc_id").isNotNull() & F.col("text").isNotNull(), kept))
+    text, named_row = F.col("row.text"), F.col("row.doc_id").isNotNull() & F.col("row.text").isNotNull()
+    lines = F.split(text, "\n")
+
+    def short(line: Column) -> Column:
+        n_words = F.size(F.array_remove(F.array_distinct(split_words(line)), ""))
+        return (n_words < least_words) & ((n_words == 0) | (F.length(line) < least_chars))
+
+    kept = F.filter(lines, lambda line, at: F.array_contains(F.coalesce("_stay", F.array().cast("array<int>")), at) | short(line))
+    decided = (documents.select(F.struct("*").alias("row")).join(stay, F.col("row.doc_id") == F.col("_doc"), "left")
+               .withColumn("_kept", F.when(named_row, kept)))
     removed = F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).alias("removed_lines")
-    text = F.coalesce(F.array_join("_kept", "\n"), "text").alias("text")
-    return decided.select(*[text if c == "text" else F.col(c) for c in documents.columns], removed)
+    cleaned = F.coalesce(F.array_join("_kept", "\n"), text).alias("text")
+    columns = [cleaned if c == "text" else F.col("row")[c].alias(c) for c in documents.columns if c != "removed_lines"]
+    return decided.select(*columns, removed)

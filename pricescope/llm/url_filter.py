@@ -30,18 +30,41 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.filter(parts, lambda part: part.rlike(r"..") & ~part.rlike(r"^\d+$")))
 
 
-def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.7) -> DataFrame:
+def label_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame, least_chars: int = 40) -> DataFrame:
+    """Which pages (page_id, url, html) hold toxic text, by the labels (doc_id, toxic) of documents (doc_id, text) with the same lines.
+
+    Returns (url, bad) for each page that shares a line of ``least_chars``
+    characters or more with a labelled document.  Lines of both toxic and clean
+    documents say nothing.  A page is bad if most of its telling lines are.
+    """
+    def lines(frame: DataFrame, text: Column, *keep: str) -> DataFrame:
+        line = frame.select(*keep, F.explode(F.split(text, "\n")).alias("line")).withColumn("line", F.btrim("line"))
+        return line.where(F.length("line") >= least_chars).select(*keep, F.xxhash64("line").alias("line")).distinct()
+
+    plain = F.regexp_replace("html", r"<[^>]*>", "\n")
+    for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
+        plain = F.replace(plain, F.lit(entity), F.lit(character))
+    judged = documents.select("doc_id", "text").join(labels.select("doc_id", (F.col("toxic") == 1).alias("bad")), "doc_id")
+    telling = (lines(judged, F.col("text"), "bad").groupBy("line").agg(F.min("bad").alias("bad"), F.max("bad").alias("some"))
+               .where("bad = some").drop("some"))
+    return (lines(pages, plain, "page_id", "url").join(telling, "line").groupBy("page_id", "url")
+            .agg((F.avg(F.col("bad").cast("int")) > 0.5).alias("bad")).select("url", "bad"))
+
+
+def mine_rules(labelled: DataFrame, support: float = 0.002, confidence: float = 0.7, least_urls: int = 20) -> DataFrame:
     """Token sets that mark bad URLs: (tokens, confidence, support), from rows (url, bad).
 
-    A rule needs ``support`` of all labelled URLs to hold its tokens and be
-    bad, and ``confidence`` of the URLs with its tokens to be bad.  Rows with
-    a null in either column are ignored.
+    A rule needs ``support`` of all labelled URLs, and ``least_urls`` of them,
+    to hold its tokens and be bad, and ``confidence`` of the URLs with its
+    tokens to be bad.  Rows with a null in either column are ignored.
     """
     marked = labelled.where("url is not null and bad is not null").select(
         F.concat(url_tokens(F.col("url")), F.when(F.col("bad"), F.array(F.lit(BAD))).otherwise(F.array().cast("array<string>"))).alias("items"))
-    if marked.isEmpty():
+    marked = marked.checkpoint()
+    n_urls = marked.count()
+    if n_urls < least_urls:
         return labelled.sparkSession.createDataFrame([], "tokens array<string>, confidence double, support double")
-    rules = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(marked).associationRules
+    rules = FPGrowth(itemsCol="items", minSupport=max(support, least_urls / n_urls), minConfidence=confidence).fit(marked).associationRules
     return rules.where(F.col("consequent")[0] == BAD).select(F.col("antecedent").alias("tokens"), "confidence", "support")
 
 

@@ -71,9 +71,10 @@ def test_removed_lines_equal_brute_force(spark, size):
         kept = []
         for line in (text or "").split("\n"):
             own = set(WORD.findall(line))
-            if len(own) < 5 or not any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
+            judged = len(own) >= 5 or own and len(line) >= 40
+            if not judged or not any(100 * len(own & s) >= 80 * len(own | s) for s in seen):
                 kept.append(line)
-            if len(own) >= 5:
+            if judged:
                 seen.append(own)
         expected[doc_id] = None if text is None else "\n".join(kept)
     found = repeated_lines.remove_repeated_lines(documents).collect()
@@ -81,6 +82,15 @@ def test_removed_lines_equal_brute_force(spark, size):
     assert {r.line_no for r in found} == {7}
 
 
+def test_copies_of_long_text_without_spaces_go(spark):
+    paragraph, padding = "長い段落です。" * 40, " " * 60
+    rows = [(i, f"{paragraph}\nshort\n{padding}", 3, "own") for i in range(3)]
+    found = repeated_lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, removed_lines int, _doc string"))
+    assert found.columns == ["doc_id", "text", "_doc", "removed_lines"]
+    assert sorted(map(tuple, found.collect())) == [(0, rows[0][1], "own", 0)] + [(i, f"short\n{padding}", "own", 1) for i in (1, 2)]
+    assert repeated_lines.remove_repeated_lines(found.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("text", ["Two words", "Just three words"])
 def test_a_short_document_alone(spark, text):
     documents = spark.createDataFrame([(7, text)], "doc_id long, text string")

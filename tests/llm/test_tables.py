@@ -51,6 +51,17 @@ def test_url_rules(spark):
     assert found == dict(enumerate(urls.values()))
 
 
+def test_pages_are_labelled_by_shared_lines(spark):
+    # Made-up lines; the last document is toxic.
+    clean, bad, both = ("a clean line about fish & chips, long enough", "a nasty line of insults that is long enough too", "a footer line that every single document has")
+    documents = spark.createDataFrame([(1, f"{clean}\n{both}"), (2, f"{bad}\n{both}"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, "u"), (2, 1, "u"), (3, 1, "u")], "doc_id long, toxic int, url string")
+    html = [f"<p>{clean.replace('&', '&amp;')}</p><p>{both}</p>", f"<b>x</b><p>{bad}<br>", f"<p>{both}</p>", None]
+    pages = spark.createDataFrame([(i, f"http://a.test/{i}", h, "t") for i, h in enumerate(html)], "page_id long, url string, html string, toxic string")
+    found = {r.url: r.bad for r in url_filter.label_pages(pages, documents, labels).collect()}
+    assert found == {"http://a.test/0": False, "http://a.test/1": True}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, tricky = "<p>é</p>" * 30, "a\r\n\r\nWARC/1.1\r\n" * 20
     html = [long, None, "", "short", "short", tricky, long, tricky, long]
@@ -68,6 +79,8 @@ def test_archives_round_trip(spark, tmp_path):
         assert row.metadata.fields.get("refers-to-page") == (str(first[text]) if again else None)
         assert again or bytes(row.response.payload) == payload
         assert row.target_uri == f"http://site.test/{i}" and row.request is not None
+    requests = "".join(r.value for r in spark.read.text(folder, wholetext=True).collect())
+    assert all(f"GET /{i} HTTP/1.1\r\n" in requests for i in range(len(html)))
 
 
 def test_nearest_vectors_of_uneven_length(spark):

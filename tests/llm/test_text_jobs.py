@@ -60,6 +60,12 @@ def test_mix_reaches_the_target_weights(spark):
     assert mixing.mix_sources(documents.limit(0)).count() == 0
 
 
+def test_rows_without_ids_draw_on_their_own(spark):
+    documents = spark.createDataFrame([(None, "text", "a")] * 2000 + [(1, "", "b")], "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(documents).where("doc_id is null")
+    assert mixed.count() == pytest.approx(2000, rel=0.1)
+
+
 def test_language_of_unseen_documents(spark, small):
     documents = spark.read.parquet(os.path.join(small, "documents.parquet"))
     unseen = F.col("doc_id") % 4 == 2
