@@ -151,10 +151,3 @@ def select_features(df: DataFrame, label: str, keep: Sequence[str] = (),
     else:
         raise ValueError("give the feature columns to keep or to drop")
     return df.select(label, *names), names
-
-
-def assemble_features(df: DataFrame, names: Sequence[str], output: str = "features") -> DataFrame:
-    """Adds an MLlib feature vector of ``names``; rows with a null feature
-    fail, so fill or drop them first."""
-    from pyspark.ml.feature import VectorAssembler
-    return VectorAssembler(inputCols=list(names), outputCol=output).transform(df)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricescope import COMPETITORS
+from pricescope.operators.features import select_features
 
 POOLED_FEATURES = ["price", "day_code", "month_code", "qty_lag_1", *COMPETITORS]
 MISSING_VALUE = -1.0
@@ -32,7 +33,7 @@ def pooled_gbt(split_rows: DataFrame, features: Sequence[str] = POOLED_FEATURES,
     best setting, and returns every hold-out row with ``Y_test``/``Y_pred``."""
     filled = split_rows.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(MISSING_VALUE))
                                      for f in features})
-    train = filled.where("is_train").cache()
+    train = select_features(filled.where("is_train"), "qty_order", keep=features)[0].cache()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     gbt = GBTRegressor(labelCol="qty_order", featuresCol="features", lossType="squared",
                        stepSize=0.1, maxIter=n_trees, seed=seed)
