@@ -39,15 +39,14 @@ def label_pages(pages: DataFrame, documents: DataFrame, labels: DataFrame, least
     """
     def lines(frame: DataFrame, text: Column, *keep: str) -> DataFrame:
         line = frame.select(*keep, F.explode(F.split(text, "\n")).alias("line")).withColumn("line", F.btrim("line"))
-        return line.where(F.length("line") >= least_chars).select(*keep, F.xxhash64("line").alias("line")).distinct()
+        return line.where(F.length("line") >= least_chars).select(*keep, F.xxhash64("line").alias("line"))
 
     plain = F.regexp_replace("html", r"<[^>]*>", "\n")
     for entity, character in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&amp;", "&")):
         plain = F.replace(plain, F.lit(entity), F.lit(character))
-    judged = documents.select("doc_id", "text").join(labels.select("doc_id", (F.col("toxic") == 1).alias("bad")), "doc_id")
-    telling = (lines(judged, F.col("text"), "bad").groupBy("line").agg(F.min("bad").alias("bad"), F.max("bad").alias("some"))
-               .where("bad = some").drop("some"))
-    return (lines(pages, plain, "page_id", "url").join(telling, "line").groupBy("page_id", "url")
+    judged = lines(documents, F.col("text"), "doc_id").join(labels.select("doc_id", (F.col("toxic") == 1).alias("bad")), "doc_id")
+    telling = judged.groupBy("line").agg(F.min("bad").alias("bad"), F.max("bad").alias("some")).where("bad = some").drop("some")
+    return (lines(pages, plain, "page_id", "url").distinct().join(telling, "line").groupBy("page_id", "url")
             .agg((F.avg(F.col("bad").cast("int")) > 0.5).alias("bad")).select("url", "bad"))
 
 
