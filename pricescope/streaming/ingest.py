@@ -55,7 +55,7 @@ def _new_lines(spark: SparkSession, lines: DataFrame, rows_path: str, quarantine
     loaded = versioned.read_if_exists(spark, rows_path)
     if loaded is None:
         return batch
-    days = [r.received_date for r in batch.select("received_date").distinct().collect()]
+    days = _values(lines.select(F.to_date("received_at").alias("received_date")), "received_date")
     earlier = (loaded.where(F.col("received_date").isin(days) & (F.col("batch_id") != batch_id))
                .select("file_name", "line_no"))
     return batch.join(earlier, ["file_name", "line_no"], "left_anti")
@@ -66,15 +66,14 @@ def apply_feed_batch(spark: SparkSession, lines: DataFrame, batch_id: int, layou
     """Loads one micro-batch of feed lines into ``target/rows`` and
     ``target/quarantine``; replaying the same batch id gives the same result."""
     rows_path, quarantine_path = f"{target}/rows", f"{target}/quarantine"
-    fresh = _new_lines(spark, lines, rows_path, quarantine_path, batch_id).cache()
-    parse = feeds.parse_orders if layout is feeds.ORDER_FEED else feeds.parse_quotes
-    typed = parse(fresh.drop("received_date")).withColumns({
-        "received_date": F.to_date("received_at"), "batch_id": F.lit(batch_id)})
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    fresh = _new_lines(spark, lines, rows_path, quarantine_path, batch_id).drop("received_date")
+    # A cached frame would be computed again after the first write, as it has read the folder written to.
+    read = feeds.classify_lines(fresh, layout).localCheckpoint()
+    rows = feeds.order_rows(read) if layout is feeds.ORDER_FEED else feeds.quote_rows(read)
+    typed = rows.withColumns({"received_date": F.to_date("received_at"), "batch_id": F.lit(batch_id)})
+    (versioned.gather(typed, "received_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("received_date", "batch_id").parquet(rows_path))
-    bad = feeds.malformed_lines(fresh.drop("received_date"), layout)
-    versioned.write_batch(bad, quarantine_path, batch_id)
-    fresh.unpersist()
+    versioned.write_batch(feeds.quarantine_rows(read, layout), quarantine_path, batch_id)
 
 
 def start_feed_ingest(spark: SparkSession, lines: DataFrame, layout: feeds.FeedLayout, target: str,
@@ -127,8 +126,9 @@ def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tar
     batch = feeds.dedupe_lines(lines).withColumn("received_date", F.to_date("received_at")).cache()
     applied = applied_lines(spark, target, _values(batch, "received_date"), batch_id)
     fresh = batch if applied is None else batch.join(applied, ["file_name", "line_no"], "left_anti")
+    read = feeds.classify_lines(fresh, feeds.ORDER_FEED).localCheckpoint()
     month = (F.year("date_order") * 100 + F.month("date_order")).alias("year_month")
-    increments = feeds.parse_orders(fresh).groupBy(*DAILY_KEYS, month).agg(
+    increments = feeds.order_rows(read).groupBy(*DAILY_KEYS, month).agg(
         F.sum("qty_order").alias("_inc_qty"), F.sum("revenue").alias("_inc_rev")).cache()
     before = merged_days(spark, target, _values(increments, "year_month"), batch_id)
     if before is None:
@@ -139,7 +139,8 @@ def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tar
     daily = with_calendar(merged.withColumn("price", unit_price())).select(
         *DAILY_KEYS, "qty_order", "revenue", "price", "day_week", "month", "year_month")
     versioned.write_changes(spark, daily, f"{target}/daily", DAILY_KEYS, batch_id, snapshot_every, ["year_month"])
-    (fresh.select("file_name", "line_no", "received_date", F.lit(batch_id).alias("batch_id"))
+    counted = fresh.select("file_name", "line_no", "received_date", F.lit(batch_id).alias("batch_id"))
+    (versioned.gather(counted, "received_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_date", "batch_id").parquet(f"{target}/lines"))
     increments.unpersist()
     batch.unpersist()

@@ -28,8 +28,18 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def gather(df: DataFrame, *columns: str) -> DataFrame:
+    """Brings rows with the same partition values together before a write.
+
+    Without this, every task writes a file into every partition folder.  Small
+    partitions share a task and very large ones are split over several."""
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Writes one micro-batch's rows, replacing an earlier attempt of it."""
+    if partition_by:
+        df = gather(df, *partition_by)
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 

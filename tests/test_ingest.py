@@ -66,3 +66,22 @@ def test_a_batch_reads_only_its_months_and_arrival_days(spark, tmp_path):
     assert files_read(ingest.applied_lines(spark, target, [dt.date(2015, 2, 20)], 3)) == files_in("lines/received_date=2015-02-20/*")
     assert files_read(ingest.merged_days(spark, target, [201501], 3)) == files_in("daily/*/year_month=201501")
     assert files_in("lines/received_date=2015-02-20/*") < files_in("lines/*/*") and files_in("daily/*/year_month=201501") < files_in("daily/*/*")
+
+
+def _many_lines(spark, texts):
+    """Each text on many lines of two files that arrived on different days."""
+    rows = [(f"file-{day}.csv", n, dt.datetime(2015, 3, day), texts[n % len(texts)]) for day in (2, 3) for n in range(1, 401)]
+    return spark.createDataFrame(rows, "file_name string, line_no long, received_at timestamp, line string").repartition(4)
+
+
+def _files_by_day(folder):
+    return {day.name: len(list(day.glob("*/*.parquet"))) for day in folder.iterdir() if day.is_dir()}
+
+
+ONE_FILE_A_DAY = {"received_date=2015-03-02": 1, "received_date=2015-03-03": 1}
+
+
+def test_order_ingest_writes_one_file_per_arrival_day(spark, tmp_path):
+    ingest.apply_feed_batch(spark, _many_lines(spark, ["P1,2015-03-01,1,10", "P2,2015-03-01,2,20"]), 0, feeds.ORDER_FEED, str(tmp_path))
+    assert ingest.ingested_rows(spark, str(tmp_path)).count() == 800
+    assert _files_by_day(tmp_path / "rows") == ONE_FILE_A_DAY
