@@ -85,3 +85,9 @@ def test_order_ingest_writes_one_file_per_arrival_day(spark, tmp_path):
     ingest.apply_feed_batch(spark, _many_lines(spark, ["P1,2015-03-01,1,10", "P2,2015-03-01,2,20"]), 0, feeds.ORDER_FEED, str(tmp_path))
     assert ingest.ingested_rows(spark, str(tmp_path)).count() == 800
     assert _files_by_day(tmp_path / "rows") == ONE_FILE_A_DAY
+
+
+def test_quote_ingest_writes_one_file_per_arrival_day(spark, tmp_path):
+    ingest.apply_feed_batch(spark, _many_lines(spark, ["P1,2015-03-01,C1,9.5,2", "P2,2015-03-01,C2,8,1"]), 0, feeds.QUOTE_FEED, str(tmp_path))
+    assert ingest.ingested_rows(spark, str(tmp_path)).count() == 800
+    assert _files_by_day(tmp_path / "rows") == ONE_FILE_A_DAY
