@@ -23,6 +23,8 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS, MOST_LISTS = 500, 4096
 #: Vectors and queries of a list that one task step compares.
 BLOCK_ROWS = 4096
+#: Vectors that are held against all centroids at once.
+ASSIGN_ROWS = 1024
 #: Rotated dimensions per step, and how sure the test is before it gives a vector up.
 STEP, SURENESS = 16, 2.1
 
@@ -55,6 +57,13 @@ def assign(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return np.argmin((centroids ** 2).sum(axis=1) - 2 * vectors @ centroids.T, axis=1)
 
 
+def slices(frames: Iterator[pd.DataFrame], rows: int = ASSIGN_ROWS) -> Iterator[pd.DataFrame]:
+    """The frames cut into ones of at most ``rows`` rows, which bounds what a task holds for all lists."""
+    for frame in frames:
+        for start in range(0, len(frame), rows):
+            yield frame.iloc[start:start + rows]
+
+
 def choose_lists(queries: np.ndarray, centroids: np.ndarray, held: np.ndarray, probes: int, k: int) -> list[np.ndarray]:
     """The lists each query searches: its ``probes`` nearest, and further ones until they hold more than ``k`` vectors.
 
@@ -124,15 +133,14 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
         return np.stack(column.to_numpy()).astype(np.float64)
 
     def to_lists(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames):
             if len(frame):
                 yield frame.assign(list=assign(matrix(frame["embedding"]), shared.value[0]).astype(np.int32))
 
     def to_probes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in slices(frames):
             if len(frame):
-                chosen = choose_lists(matrix(frame["embedding"]), shared.value[0], held, probes, k)
-                yield frame.assign(list=chosen).explode("list")
+                yield frame.assign(lists=choose_lists(matrix(frame["embedding"]), shared.value[0], held, probes, k))
 
     schema = "vec_id long, embedding array<double>, list int"
 
@@ -166,7 +174,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, recall:
     for number, count in listed.groupBy("list").count().collect():  # a row per list
         held[number] = count
     data = blocks(listed, "data")
-    query = blocks(asked.mapInPandas(to_probes, schema).checkpoint(), "query")
+    # Spark repeats a query for each of its lists, row by row; a task never holds all the repeats.
+    probing = asked.mapInPandas(to_probes, "vec_id long, embedding array<double>, lists array<int>").checkpoint()
+    query = blocks(probing.select("vec_id", "embedding", F.explode("lists").alias("list")), "query")
     found = data.join(query, "list").mapInPandas(compare, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -8,11 +8,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pricescope.llm import language, mixing, packing, quality
+from pricescope.llm import language, mixing, nearest, packing, quality
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 #: Made up for the test, some of it deliberately damaged text.
@@ -124,3 +125,10 @@ def test_cuts_cost_least():
 
     best = min(total([*c, 16]) for n in range(6) for c in itertools.combinations(places[:-1].tolist(), n))
     assert total(packing.choose_cuts(places, costs, limit)) == best
+
+
+def test_queries_are_repeated_for_their_lists_in_bounded_steps():
+    frame = pd.DataFrame({"vec_id": range(2500)})
+    cut = list(nearest.slices(iter([frame, frame[:0]]), 1000))
+    assert [len(part) for part in cut] == [1000, 1000, 500]
+    assert pd.concat(cut).equals(frame)
