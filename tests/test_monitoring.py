@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pricescope.operators import competition
+from pricescope.operators.quotes import count_copies
 from pricescope.plans import expected_sql, monitoring
 from pricescope.sources.tables import PRICE_QUOTES_SCHEMA
 from tests.helpers import assert_same_rows, duckdb_frame
@@ -42,3 +43,11 @@ def test_a_follower_on_the_same_day_and_none(spark):
     rows = [("P1", f"2015-01-0{i + 1}", c, float(p), 2) for c, prices in days.items() for i, p in enumerate(prices)]
     found = {(r.leader, r.follower): tuple(r)[3:] for r in competition.competitor_response_lag(spark.createDataFrame(rows, PRICE_QUOTES_SCHEMA)).collect()}
     assert found == {("C1", "C2"): (2, 1, 0.0), ("C2", "C1"): (2, 1, 0.0)}
+
+
+def test_quotes_are_dealt_out_before_copies_are_counted(spark):
+    rows = [("P1", "2015-03-01", "C1", 9.0, 2), ("P1", "2015-03-01", "C1", 9.0, 2), ("P1", None, "C1", float("nan"), None)]
+    counted = count_copies(spark.createDataFrame(rows, PRICE_QUOTES_SCHEMA))
+    plan = counted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Exchange") > plan.rindex("HashAggregate")
+    assert sorted(r.n_copies for r in counted.collect()) == [1, 2]
