@@ -91,3 +91,9 @@ def test_quote_ingest_writes_one_file_per_arrival_day(spark, tmp_path):
     ingest.apply_feed_batch(spark, _many_lines(spark, ["P1,2015-03-01,C1,9.5,2", "P2,2015-03-01,C2,8,1"]), 0, feeds.QUOTE_FEED, str(tmp_path))
     assert ingest.ingested_rows(spark, str(tmp_path)).count() == 800
     assert _files_by_day(tmp_path / "rows") == ONE_FILE_A_DAY
+
+
+def test_upsert_notes_applied_lines_in_one_file_per_arrival_day(spark, tmp_path):
+    ingest.apply_upsert_batch(spark, _many_lines(spark, ["P1,2015-03-01,1,10"]), 0, str(tmp_path))
+    assert _daily(spark, str(tmp_path)) == {("P1", "2015-03-01"): 800.0}
+    assert _files_by_day(tmp_path / "lines") == ONE_FILE_A_DAY
