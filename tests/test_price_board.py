@@ -34,3 +34,9 @@ def test_late_quotes_and_lines_after_a_restart(spark, tmp_path):
     second = run([("P1", "2015-03-02", 2.0, 0.0), ("P1", "2015-03-01", 1.0, 1.0)], [late, ("P1", "2015-03-02", "C2", 7.0, 2)])
     assert second == {"C1": ("2015-03-02 10:00:00", 9.0, "2015-03-02", 5.0), "C2": ("2015-03-02 00:00:00", 7.0, "2015-03-02", 5.0)}
     assert run([("P1", "2015-03-06", 1.0, 4.0)], [late])["C1"] == ("2015-03-02 10:00:00", 9.0, "2015-03-06", 4.0)
+
+
+def test_no_quotes_are_sorted_before_they_are_shuffled(spark, small):
+    rows = price_board.slot_rows(read_order_lines(spark, small), read_price_quotes(spark, small))
+    plan = price_board.slot_sums(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from pricescope.streaming import versioned
 
 SCHEMA = "k string, v double"
@@ -38,3 +40,22 @@ def test_replayed_batch_replaces_itself(spark, tmp_path):
     versioned.write_changes(spark, spark.createDataFrame([("a", 2.0)], SCHEMA), path, ["k"], 1)
     assert current(spark, path) == [("a", 2.0)]
     assert spark.read.parquet(path).count() == 2
+
+
+def test_sums_add_up_over_batches_replays_and_snapshots(spark, tmp_path):
+    path = str(tmp_path / "log")
+
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("v").alias("v"))
+
+    def write(batch_id, *rows):
+        versioned.write_sums(spark, spark.createDataFrame(rows, SCHEMA), path, add_up, batch_id, snapshot_every=2)
+
+    write(0, ("a", 1.0), ("a", 2.0))
+    write(1, ("b", 4.0), ("c", None))
+    assert spark.read.parquet(f"{path}/batch_id=1").count() == 2  # only the keys of its own rows
+    write(2, ("a", 8.0))
+    write(2, ("a", 8.0))
+    write(3, ("b", 16.0))
+    assert sorted(tuple(r) for r in versioned.current_sums(spark, path, add_up).collect()) == [("a", 11.0), ("b", 20.0), ("c", None)]
+    assert spark.read.parquet(f"{path}/batch_id=2").count() == 3
