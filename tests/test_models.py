@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pricescope.operators import boosting
+from pricescope.operators import boosting, pooled
 from pricescope.plans import boosted_model, features, linear_model
 
 
@@ -131,6 +131,11 @@ def test_pooled_model_scores_every_holdout_row(spark, small):
     assert (pooled.Y_test - pooled.Y_pred).abs().mean() < (baseline.Y_test - baseline.Y_pred).abs().mean()
 
 
+def test_training_rows_lie_in_few_partitions(spark):
+    assert pooled._partitions(spark.range(100, numPartitions=50)) == 1
+    assert pooled._partitions(spark.range(pooled.ROWS_PER_TASK * 100)) == spark.sparkContext.defaultParallelism
+
+
 def test_exploration_report_lists_every_chart(spark, small, run, tmp_path):
     from pricescope.plans import exploration
     report = {r.chart: r for r in exploration.write_exploration_report(spark, small, str(tmp_path / "r")).collect()}
