@@ -21,3 +21,14 @@ def test_lowest_prices_of_a_batch(spark, tmp_path):
         rollups.start_min_competitor_price(rollups.read_quote_stream(spark, landing), sink, str(tmp_path / "checkpoint")).awaitTermination()
     assert _logged(spark, sink, 1, "prod_id", "competitor_price") == [("P1", 9.0)]
     assert [r.competitor_price for r in rollups.current_min_competitor_price(spark, sink).collect()] == [5.0]
+
+
+def test_master_rows_of_a_batch(spark, tmp_path):
+    orders, quotes, sink = (str(tmp_path / name) for name in ("orders", "quotes", "sink"))
+    for units in (2.0, 3.0):
+        _land(spark, orders, ORDER_LINES_SCHEMA, ("P1", "2015-03-02", units, 10.0 * units))
+        _land(spark, quotes, PRICE_QUOTES_SCHEMA, ("P1", "2015-03-02 10:00:00", "C1", 5.0 + units, 2))
+        rollups.start_master_table(rollups.read_order_stream(spark, orders), rollups.read_quote_stream(spark, quotes), sink,
+                                   str(tmp_path / "checkpoint")).awaitTermination()
+    assert _logged(spark, sink, 1, "prod_id", "qty_order", "C1") == [("P1", 3.0, 8.0)]
+    assert [(r.qty_order, r.price, r.C1) for r in rollups.current_master_table(spark, sink).collect()] == [(5.0, 10.0, 7.0)]
