@@ -32,3 +32,12 @@ def test_master_rows_of_a_batch(spark, tmp_path):
                                    str(tmp_path / "checkpoint")).awaitTermination()
     assert _logged(spark, sink, 1, "prod_id", "qty_order", "C1") == [("P1", 3.0, 8.0)]
     assert [(r.qty_order, r.price, r.C1) for r in rollups.current_master_table(spark, sink).collect()] == [(5.0, 10.0, 7.0)]
+
+
+def test_daily_sums_of_a_batch(spark, tmp_path):
+    landing, sink = str(tmp_path / "orders"), str(tmp_path / "sink")
+    for units in (2.0, 3.0):
+        _land(spark, landing, ORDER_LINES_SCHEMA, ("P1", "2015-03-02", units, 10.0 * units))
+        rollups.start_daily_sales(rollups.read_order_stream(spark, landing), sink, str(tmp_path / "checkpoint")).awaitTermination()
+    assert _logged(spark, sink, 1, "prod_id", "qty_order", "revenue") == [("P1", 3.0, 30.0)]
+    assert [(r.qty_order, r.price) for r in rollups.current_daily_sales(spark, sink).collect()] == [(5.0, 10.0)]
