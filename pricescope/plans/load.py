@@ -66,7 +66,7 @@ def nightly_load(spark: SparkSession, order_lines: DataFrame, quote_lines: DataF
     with scratch_folder(spark, "parsed-feeds") as parsed:
         orders = feeds.write_classified(order_lines, feeds.ORDER_FEED, f"{parsed}/orders")
         quotes = feeds.write_classified(quote_lines, feeds.QUOTE_FEED, f"{parsed}/quotes")
-        quarantine = feeds.quarantine_rows(orders, feeds.ORDER_FEED).unionByName(feeds.quarantine_rows(quotes, feeds.QUOTE_FEED))
+        quarantine = feeds.quarantine_rows(orders, feeds.ORDER_FEED).unionByName(feeds.quarantine_rows(quotes, feeds.QUOTE_FEED)).distinct()
         if strict:
             bad = quarantine.limit(1).collect()
             if bad:
@@ -76,8 +76,8 @@ def nightly_load(spark: SparkSession, order_lines: DataFrame, quote_lines: DataF
         base = warehouse.rstrip("/")
         run = f"run-{uuid.uuid4().hex[:12]}"
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{base}'")
-        sales = feeds.order_rows(orders).withColumn("prod_id", F.trim("prod_id"))
-        prices = feeds.quote_rows(quotes).withColumn("prod_id", F.trim("prod_id"))
+        sales = feeds.order_rows(orders).distinct().withColumn("prod_id", F.trim("prod_id"))
+        prices = feeds.quote_rows(quotes).distinct().withColumn("prod_id", F.trim("prod_id"))
         locations = {t: f"{base}/{t}/{run}" for t in ("quarantine", "sales", "comp_prices", "sales_agg")}
         _write_run(quarantine, locations["quarantine"])
         _write_run(sales.select("prod_id", "date_order", "qty_order", "revenue"), locations["sales"])

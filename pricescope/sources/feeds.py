@@ -49,7 +49,7 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 def clean_field(raw: Column) -> Column:
     """Trims spaces and tabs (and a trailing CR), then removes one pair of
     surrounding double quotes."""
-    trimmed = F.regexp_replace(raw, r"^[ \t]+|[ \t\r]+$", "")
+    trimmed = F.ltrim(F.rtrim(raw, F.lit(" \t\r")), F.lit(" \t"))
     quoted = (F.length(trimmed) >= 2) & trimmed.startswith('"') & trimmed.endswith('"')
     return F.when(quoted, F.substring(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(trimmed)
 
@@ -71,12 +71,12 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     product ('prod_id'), a date field naming a day ('date'), and numbers
     that are empty or decimal, integers empty or integral ('number').
     """
-    bare = F.regexp_replace(F.regexp_replace("line", "^\ufeff", ""), "\r$", "")
+    headers = [mark + layout.header.lower() + end for mark in ("", "\ufeff") for end in ("", "\r")]
     n_fields = len(layout.columns)
     field = {c: f"_f{i}" for i, c in enumerate(layout.columns)}
     staged = lines.withColumns({
-        "_header": F.lower(bare) == layout.header.lower(),
-        "_blank": F.regexp_replace("line", r"^[ \t\r\n]+|[ \t\r\n]+$", "") == "",
+        "_header": F.lower("line").isin(headers),
+        "_blank": F.btrim("line", F.lit(" \t\r\n")) == "",
         "_parts": F.split(F.col("line"), ",", -1),
     })
     staged = staged.withColumns({
@@ -113,37 +113,37 @@ def classify_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
 
 
 def order_rows(classified: DataFrame) -> DataFrame:
-    """Typed order rows with file and line provenance, from classified lines of the order feed."""
+    """Typed order rows with file and line provenance, from classified lines of the order feed (one row per line)."""
     return classified.where(F.col("kind") == "data").select(
-        "file_name", "line_no", "received_at", "prod_id", "date_order", "qty_order", "revenue").distinct()
+        "file_name", "line_no", "received_at", "prod_id", "date_order", "qty_order", "revenue")
 
 
 def quote_rows(classified: DataFrame) -> DataFrame:
-    """Typed competitor quotes with file and line provenance, from classified lines of the quote feed."""
+    """Typed competitor quotes with file and line provenance, from classified lines of the quote feed (one row per line)."""
     return classified.where(F.col("kind") == "data").select(
         "file_name", "line_no", "received_at", "prod_id", F.col("date_order").alias("date_extraction"), "date_order",
-        "competitor", "competitor_price", "pay_type").distinct()
+        "competitor", "competitor_price", "pay_type")
 
 
 def quarantine_rows(classified: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Every malformed line once, with the first broken rule, from classified lines."""
+    """The malformed lines, with the first broken rule, from classified lines (one row per line)."""
     return classified.where(F.col("kind") == "malformed").select(
-        F.lit(layout.name).alias("feed"), "file_name", "line_no", "received_at", "line", "reason").distinct()
+        F.lit(layout.name).alias("feed"), "file_name", "line_no", "received_at", "line", "reason")
 
 
 def parse_orders(lines: DataFrame) -> DataFrame:
-    """Typed order rows with file and line provenance (data lines only)."""
-    return order_rows(classify_lines(lines, ORDER_FEED))
+    """Typed order rows with file and line provenance (data lines only), each line once."""
+    return order_rows(classify_lines(lines, ORDER_FEED)).distinct()
 
 
 def parse_quotes(lines: DataFrame) -> DataFrame:
-    """Typed competitor quotes with file and line provenance (data lines only)."""
-    return quote_rows(classify_lines(lines, QUOTE_FEED))
+    """Typed competitor quotes with file and line provenance (data lines only), each line once."""
+    return quote_rows(classify_lines(lines, QUOTE_FEED)).distinct()
 
 
 def malformed_lines(lines: DataFrame, layout: FeedLayout) -> DataFrame:
     """Quarantine rows: every malformed line once, with the first broken rule."""
-    return quarantine_rows(classify_lines(lines, layout), layout)
+    return quarantine_rows(classify_lines(lines, layout), layout).distinct()
 
 
 def write_classified(lines: DataFrame, layout: FeedLayout, folder: str) -> DataFrame:

@@ -36,6 +36,8 @@ FEED_LINE_SCHEMA = StructType([
 DAILY_KEYS = ["prod_id", "date_order"]
 SNAPSHOT_EVERY = 100
 """Micro-batches between full snapshots of the daily table's row log."""
+FILE_ROWS = 1_000_000
+"""About this many rows of an arrival day share a file."""
 
 
 def read_feed_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -61,6 +63,16 @@ def _new_lines(spark: SparkSession, lines: DataFrame, rows_path: str, quarantine
     return batch.join(earlier, ["file_name", "line_no"], "left_anti")
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Deals whole arrival days out to all tasks for a write partitioned by them; only large days are split.
+
+    Opening files takes longest in small batches of many days, so one task must not write them all."""
+    parts = rows.groupBy("received_date").agg(F.ceil(F.count(F.lit(1)) / FILE_ROWS).alias("_parts"))  # a row per day
+    part = F.pmod(F.hash("file_name", "line_no"), F.coalesce("_parts", F.lit(1)))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(F.broadcast(parts), "received_date", "left").repartition(tasks, "received_date", part).drop("_parts")
+
+
 def apply_feed_batch(spark: SparkSession, lines: DataFrame, batch_id: int, layout: feeds.FeedLayout,
                      target: str) -> None:
     """Loads one micro-batch of feed lines into ``target/rows`` and
@@ -71,7 +83,7 @@ def apply_feed_batch(spark: SparkSession, lines: DataFrame, batch_id: int, layou
     read = feeds.classify_lines(fresh, layout).localCheckpoint()
     rows = feeds.order_rows(read) if layout is feeds.ORDER_FEED else feeds.quote_rows(read)
     typed = rows.withColumns({"received_date": F.to_date("received_at"), "batch_id": F.lit(batch_id)})
-    (versioned.gather(typed, "received_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_by_day(typed).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("received_date", "batch_id").parquet(rows_path))
     versioned.write_batch(feeds.quarantine_rows(read, layout), quarantine_path, batch_id)
 
@@ -139,9 +151,9 @@ def apply_upsert_batch(spark: SparkSession, lines: DataFrame, batch_id: int, tar
     daily = with_calendar(merged.withColumn("price", unit_price())).select(
         *DAILY_KEYS, "qty_order", "revenue", "price", "day_week", "month", "year_month")
     versioned.write_changes(spark, daily, f"{target}/daily", DAILY_KEYS, batch_id, snapshot_every, ["year_month"])
-    counted = fresh.select("file_name", "line_no", "received_date", F.lit(batch_id).alias("batch_id"))
-    (versioned.gather(counted, "received_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("received_date", "batch_id").parquet(f"{target}/lines"))
+    counted = read.select("file_name", "line_no", "received_date", F.lit(batch_id).alias("batch_id"))
+    (_by_day(counted).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("received_date", "batch_id").parquet(f"{target}/lines"))
     increments.unpersist()
     batch.unpersist()
 

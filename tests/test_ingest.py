@@ -97,3 +97,12 @@ def test_upsert_notes_applied_lines_in_one_file_per_arrival_day(spark, tmp_path)
     ingest.apply_upsert_batch(spark, _many_lines(spark, ["P1,2015-03-01,1,10"]), 0, str(tmp_path))
     assert _daily(spark, str(tmp_path)) == {("P1", "2015-03-01"): 800.0}
     assert _files_by_day(tmp_path / "lines") == ONE_FILE_A_DAY
+
+
+def test_several_tasks_write_the_arrival_days_of_a_batch(spark, tmp_path):
+    rows = [(f"orders-{day}.csv", 2, dt.datetime(2015, 3, day), "P1,2015-03-01,1,10") for day in range(1, 29)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, received_at timestamp, line string")
+    ingest.apply_feed_batch(spark, lines, 0, feeds.ORDER_FEED, str(tmp_path))
+    tasks = {file.name.split("-")[1] for file in (tmp_path / "rows").glob("*/*/*.parquet")}
+    assert ingest.ingested_rows(spark, str(tmp_path)).count() == 28
+    assert len(tasks) > 1
