@@ -9,6 +9,8 @@ import pytest
 
 from pricescope.operators import stats
 from pricescope.plans import exploration
+from pricescope.plans import tables as plans
+from pricescope.sources import tables
 
 PHI = 1.0 / math.sqrt(2.0 * math.pi)
 
@@ -181,6 +183,24 @@ def test_loess_reproduces_a_quadratic(spark):
     np.testing.assert_allclose(out.fit.to_numpy(), 3 - out.x + 0.5 * out.x ** 2, rtol=1e-8, atol=1e-8)
 
 
+def test_smoothers_make_no_row_per_value_and_grid_point(spark):
+    df = spark.createDataFrame([("a", float(i % 7), float(i)) for i in range(50)], "k string, x double, y double")
+    for out in (stats.kernel_density(df, ["k"], "x", ["k"]), stats.loess_curve(df, ["k"], "x", "y")):
+        assert "explode" not in out._jdf.queryExecution().toString()
+
+
+def test_daily_tables_give_the_same_daily_values(spark, tmp_path):
+    lines = [("P1", "2015/3/1", 2.0, 10.0), ("P1", "2015-03-01 08:00", 1.0, 8.0), ("P1", "2015-03-02", None, None), ("P1", "none", 5.0, 5.0)]
+    quotes = [("P1", "2015-03-01", "C1", 7.0, 2), ("P1", "2015/03/01", "C1", 6.0, 2), ("P1", "2015-03-01", "C1", 1.0, 1), ("P1", "2015-03-02", "C2", None, 2)]
+    folder = str(tmp_path / "raw")
+    spark.createDataFrame(lines, tables.ORDER_LINES_SCHEMA).write.parquet(f"{folder}/order_lines.parquet")
+    spark.createDataFrame(quotes, tables.PRICE_QUOTES_SCHEMA).write.parquet(f"{folder}/price_quotes.parquet")
+    daily = exploration.write_daily_tables(spark, folder, str(tmp_path / "daily"))
+    assert tables.read_order_lines(spark, daily).count() == 2 and tables.read_price_quotes(spark, daily).count() == 2
+    for job in (plans.daily_sales, plans.min_competitor_price, plans.quotes_with_sales, plans.master_table):
+        assert sorted(map(str, job(spark, daily).collect())) == sorted(map(str, job(spark, folder).collect()))
+
+
 def test_cross_price_curve_matches_numpy(spark, small):
     from pricescope.plans import features
     pairs = features.cross_product_prices(spark, small).toPandas()
